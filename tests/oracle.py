@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -20,7 +21,7 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -29,6 +30,8 @@ def _norm(v):
             v = v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime().replace(tzinfo=None)
@@ -86,3 +89,29 @@ def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-6) -> int:
     for a, b in zip(g, w):
         assert all(_close(x, y, rel) for x, y in zip(a, b)), f"rows differ:\n spark {a}\n sql   {b}"
     return len(g)
+
+
+def assert_same_large(spark_df, data_dir: str, sql: str, out_dir: str, round_to: int = 6) -> int:
+    """Like :func:`assert_same` for results too large to collect: diff inside DuckDB."""
+    spark_df.write.mode("errorifexists").parquet(out_dir)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE TABLE want AS {sql}")
+    con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{out_dir}/*.parquet')")
+    cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
+    got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+    assert cols == got_cols, (got_cols, cols)
+    types = dict((r[0], r[1]) for r in con.execute("DESCRIBE want").fetchall())
+    proj = ", ".join(
+        f"round(CAST({c} AS DOUBLE), {round_to}) AS {c}" if types[c] in ("DOUBLE", "FLOAT") else f"CAST({c} AS VARCHAR) AS {c}"
+        for c in cols
+    )
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    assert n_got == n_want, f"row counts differ: spark {n_got} vs sql {n_want}"
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {proj} FROM got EXCEPT ALL SELECT {proj} FROM want)").fetchone()[0]
+    assert extra == 0, f"{extra} rows differ"
+    return n_got
