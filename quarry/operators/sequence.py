@@ -126,3 +126,23 @@ def gaps_in_order(
     return d.withColumn("gap_us", gap.cast("bigint")).withColumn("first_at_time", first).drop(
         "_sk", "_first_sk", f"_prev_{time_us}"
     )
+
+
+def dense_index(df: DataFrame, outer: Sequence[str], order_col: str, width: int, out: str) -> DataFrame:
+    """Add ``out``: a gap-free 0-based row number in order of (``outer``, ``order_col``).
+
+    ``(outer, order_col)`` must be unique.  Rows are counted per
+    (outer, bucket of order_col); a window over those counts - one row per
+    non-empty bucket - gives each bucket its starting offset, and a window
+    within each bucket numbers its rows.  No step sees the whole table in
+    one task.
+    """
+    outer = list(outer)
+    d = _bucketed(df, order_col, width)
+    counts = d.groupBy(*outer, "_bkt").agg(F.count(F.lit(1)).alias("_c"))
+    order = [*[F.col(c) for c in outer], F.col("_bkt")]
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*outer, "_bkt", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    within = F.row_number().over(Window.partitionBy(*outer, "_bkt").orderBy(order_col))
+    d = d.withColumn("_rn", within).join(offsets, [*outer, "_bkt"])
+    return d.withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop("_bkt", "_rn", "_off")
