@@ -474,3 +474,16 @@ top AS (SELECT * FROM peaks ORDER BY peak DESC, srcstr LIMIT 3)
 SELECT p.srcstr, CAST(top.peak AS BIGINT) AS peak, p.spt, p.dpt, CAST(count(*) AS BIGINT) AS n
 FROM packets p JOIN top ON p.srcstr = top.srcstr GROUP BY p.srcstr, top.peak, p.spt, p.dpt
 """
+
+
+def owner_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random UUID surrogate key for every distinct address-block owner.
+
+    ``uuid()`` is non-deterministic, so the key table is written before it is
+    returned: every later read or join sees the stored keys, even if a stage
+    is recomputed after an executor is lost.
+    """
+    blocks = read_table(spark, data_dir, "ip_blocks").where(F.col("owner").isNotNull())
+    owners = blocks.groupBy("owner").agg(F.count(F.lit(1)).cast("bigint").alias("n_blocks"))
+    keyed = owners.select("owner", F.expr("uuid()").alias("owner_uuid"), "n_blocks")
+    return write_table(keyed, fresh_dir(spark, "owner_keys"))
