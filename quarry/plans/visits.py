@@ -32,9 +32,13 @@ def _whole_log_gaps(spark: SparkSession, data_dir: str, from_epoch: bool) -> Dat
     return gaps_in_order(log, [], "t_us", [F.col("user_id"), *nulls_first("medium")], "_row", from_epoch=from_epoch)
 
 
-def _per_user_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir)
-    return gaps_in_order(log, ["user_id"], "t_us", nulls_first("medium"), "_row")
+def per_user_kept(log: DataFrame, min_gap_us: int = TEN_SECONDS_US) -> DataFrame:
+    """Entries of ``log`` more than ``min_gap_us`` after the same user's previous entry.
+
+    ``log`` has ``user_id, visit_time, medium`` and a unique row identity ``_row``.
+    """
+    log = log.withColumn("t_us", F.unix_micros("visit_time"))
+    return _kept(gaps_in_order(log, ["user_id"], "t_us", nulls_first("medium"), "_row"), min_gap_us)
 
 
 def _kept(gapped: DataFrame, min_gap_us: int) -> DataFrame:
@@ -84,7 +88,8 @@ WHERE gap_us IS NULL OR gap_us > 10000000
 
 def visit_debounce_per_user(spark: SparkSession, data_dir: str, min_gap_us: int = TEN_SECONDS_US) -> DataFrame:
     """Drop each user's entries within ten seconds of that user's previous entry."""
-    return _kept(_per_user_gaps(spark, data_dir), min_gap_us)
+    log = with_row_identity(read_table(spark, data_dir, "visit_log").select("user_id", "visit_time", "medium"))
+    return per_user_kept(log, min_gap_us)
 
 
 VISIT_DEBOUNCE_PER_USER_SQL = """
