@@ -105,10 +105,14 @@ def assert_same_large(spark_df, data_dir: str, sql: str, out_dir: str, round_to:
     got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
     assert cols == got_cols, (got_cols, cols)
     types = dict((r[0], r[1]) for r in con.execute("DESCRIBE want").fetchall())
-    proj = ", ".join(
-        f"round(CAST({c} AS DOUBLE), {round_to}) AS {c}" if types[c] in ("DOUBLE", "FLOAT") else f"CAST({c} AS VARCHAR) AS {c}"
-        for c in cols
-    )
+    def norm(c: str) -> str:
+        if types[c] in ("DOUBLE", "FLOAT"):
+            return f"round(CAST({c} AS DOUBLE), {round_to}) AS {c}"
+        if types[c].startswith("TIMESTAMP"):
+            return f"CAST(CAST({c} AS TIMESTAMP) AS VARCHAR) AS {c}"
+        return f"CAST({c} AS VARCHAR) AS {c}"
+
+    proj = ", ".join(norm(c) for c in cols)
     n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
     n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
     assert n_got == n_want, f"row counts differ: spark {n_got} vs sql {n_want}"
