@@ -325,9 +325,9 @@ def owner_by_longest_prefix(addresses: DataFrame, blocks: DataFrame, address_col
 
     ``addresses`` has an integer ``address_col`` (NULL for invalid text);
     ``blocks`` has ``block_id, network, owner``.  Every address is paired with
-    its prefix under each of the 33 possible lengths, and those (length,
-    prefix) pairs are equi-joined to the blocks, so the join never compares an
-    address with every block.  The longest length wins, ties to the smaller
+    its prefix under each prefix length the registry uses (at most 33), and
+    those (length, prefix) pairs are equi-joined to the blocks, so the join
+    never compares an address with every block.  The longest length wins, ties to the smaller
     block_id.  The blocks are a registry, orders of magnitude smaller than the
     traffic, and Spark broadcasts them when its size estimate allows.
     """
@@ -338,9 +338,11 @@ def owner_by_longest_prefix(addresses: DataFrame, blocks: DataFrame, address_col
         cidr_length(F.col("network")).alias("_len"),
         prefix_of(cidr_address(F.col("network")), cidr_length(F.col("network"))).alias("_pfx"),
     ).where(F.col("_pfx").isNotNull())
-    probes = addresses.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("_len")
-    ).withColumn("_pfx", prefix_of(F.col(address_col), F.col("_len")))
+    # Probe only the prefix lengths the registry uses (at most 33 values).
+    lengths = keyed_blocks.select(F.sort_array(F.collect_set("_len"))).scalar()
+    probes = addresses.select("*", F.explode(lengths).alias("_len")).withColumn(
+        "_pfx", prefix_of(F.col(address_col), F.col("_len"))
+    )
     hits = probes.where(F.col("_pfx").isNotNull()).join(keyed_blocks, ["_len", "_pfx"])
     best = hits.groupBy(address_col).agg(
         F.max(F.struct(F.col("_len"), (-F.col("block_id")).alias("_nb"), "block_id", "network", "owner")).alias("_b")

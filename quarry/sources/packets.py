@@ -20,8 +20,7 @@ HEADER = ",".join(PACKET_COLUMNS)
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _fields(line: Column) -> Column:
-    parts = F.split(line, ",", -1)
+def _fields(parts: Column) -> Column:
     n = F.size(parts)
     glued = F.concat(
         F.slice(parts, 1, 10),
@@ -32,8 +31,8 @@ def _fields(line: Column) -> Column:
 
 
 def _parse_time(text: Column) -> Column:
-    ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(text.rlike(TIME_PATTERN), ts.cast("timestamp_ntz"))
+    """Exactly ``YYYY-MM-DD HH:MM:SS`` and a real date and time, else NULL."""
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,12 +45,13 @@ def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     are narrow projections of one scan and need no shuffle.
     """
     body = lines.where((F.col("line") != F.lit(HEADER)) & (F.col("line") != F.lit("")))
-    staged = body.select(
+    split = body.select("line_id", "capture_file", "line", F.split("line", ",", -1).alias("_parts"))
+    staged = split.select(
         "line_id",
         "capture_file",
         "line",
-        F.size(F.split("line", ",", -1)).alias("n_fields"),
-        _fields(F.col("line")).alias("_f"),
+        F.size("_parts").alias("n_fields"),
+        _fields(F.col("_parts")).alias("_f"),
     ).withColumn("_ts", _parse_time(F.col("_f").getItem(0)))
     ok = F.col("_f").isNotNull() & F.col("_ts").isNotNull()
     cols = [F.nullif(F.col("_f").getItem(i), F.lit("")).alias(c) for i, c in enumerate(PACKET_COLUMNS) if i > 0]
@@ -62,5 +62,5 @@ def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             "srcstr_proto": F.concat(F.col("srcstr"), F.lit(" "), F.col("proto")),
         }
     )
-    quarantine = staged.where(~ok | ok.isNull()).select("line_id", "capture_file", F.col("line").alias("text"), "n_fields")
+    quarantine = staged.where(~ok).select("line_id", "capture_file", F.col("line").alias("text"), "n_fields")
     return packets, quarantine
