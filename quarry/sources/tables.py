@@ -24,12 +24,13 @@ def with_row_identity(df: DataFrame, name: str = "_row") -> DataFrame:
 
     Exact repeats of a row stay distinguishable, and the identity does not
     change when a stage is recomputed after an executor is lost, unlike
-    ``monotonically_increasing_id``.
+    ``monotonically_increasing_id``.  The file is kept as a 64-bit hash of its
+    path, so the identity is two longs wherever it is shuffled.
     """
     return df.withColumn(
         name,
         F.struct(
-            F.col("_metadata.file_path").alias("file"),
+            F.xxhash64(F.col("_metadata.file_path")).alias("file"),
             F.col("_metadata.row_index").alias("pos"),
         ),
     )

@@ -26,6 +26,16 @@ def test_cv_folds_cover_ratings(spark, sf001):
     assert sorted(cv["fold"]) == [0, 1, 2, 3, 4]
     assert cv["n_test"].sum() == choice_scores(spark, sf001).count()
     assert (cv["rmse"] >= cv["mae"]).all()
+    # Baseline: predict each fold with the mean score of the other folds.
+    ratings = choice_scores(spark, sf001).withColumn(
+        "fold", F.pmod(F.xxhash64("station_id", "line_no", "slot", F.lit(recommend.SEED)), F.lit(5))
+    ).toPandas()
+    base = []
+    for k in range(5):
+        train_mean = ratings[ratings["fold"] != k]["score"].mean()
+        test = ratings[ratings["fold"] == k]["score"]
+        base.append(((test - train_mean) ** 2).mean() ** 0.5)
+    assert cv["rmse"].mean() <= sum(base) / 5
 
 
 def test_predict_is_repeatable(spark, sf001):
