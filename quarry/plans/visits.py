@@ -319,3 +319,39 @@ SELECT medium, CAST(sum(w) AS DECIMAL(20,1)) AS attribution,
        100.0 * CAST(sum(w) AS DOUBLE) / (SELECT count(*) FROM u) AS pct
 FROM c GROUP BY medium
 """
+
+
+def channel_cost_sessions(spark: SparkSession, data_dir: str, rate_card: dict[str, str] | None = None) -> DataFrame:
+    """Daily cost per paid medium counting visits as sessions, by UTC date of the session start.
+
+    A session (see :func:`visit_sessions`) is credited to the medium of its
+    first entry.  One row per day from the first to the last session start
+    and per paid medium, also when no session started that day.
+    """
+    rates = rate_card or RATE_CARD
+    paid = list(rates)
+    sessions = visit_sessions(spark, data_dir).select(
+        F.to_date("session_start").alias("day"), F.col("first_medium").alias("medium")
+    )
+    counts = sessions.where(F.col("medium").isin(paid)).groupBy("day", "medium").agg(F.count(F.lit(1)).alias("sessions"))
+    bounds = sessions.select(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    days = spark.range(1).select(F.explode(F.sequence(bounds.getField("lo"), bounds.getField("hi"))).alias("day"))
+    grid = days.select("day", F.explode(F.array(*[F.lit(m) for m in paid])).alias("medium"))
+    card = spark.createDataFrame(list(rates.items()), "medium string, rate string").select(
+        "medium", F.col("rate").cast("decimal(10,2)").alias("rate")
+    )
+    out = grid.join(counts, ["day", "medium"], "left").join(F.broadcast(card), "medium")
+    n = F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint")
+    return out.select("day", "medium", n.alias("sessions"), (n * F.col("rate")).cast("decimal(20,2)").alias("cost"))
+
+
+CHANNEL_COST_SESSIONS_SQL = (
+    "WITH sess AS (" + VISIT_SESSIONS_SQL.strip() + """),
+s AS (SELECT CAST(session_start AS DATE) AS day, first_medium AS medium FROM sess),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+media AS (SELECT * FROM (VALUES ('Facebook'), ('Google'), ('Direct')) m(medium)),
+c AS (SELECT day, medium, count(*) AS n FROM s GROUP BY day, medium)
+SELECT d.day, m.medium, CAST(coalesce(c.n, 0) AS BIGINT) AS sessions, CAST(coalesce(c.n, 0) * 1.00 AS DECIMAL(20,2)) AS cost
+FROM days d CROSS JOIN media m LEFT JOIN c ON c.day = d.day AND c.medium = m.medium
+"""
+)

@@ -13,6 +13,7 @@ CASES = [
     (visits.channel_cost, visits.CHANNEL_COST_SQL),
     (visits.channel_share, visits.CHANNEL_SHARE_SQL),
     (visits.channel_attribution, visits.CHANNEL_ATTRIBUTION_SQL),
+    (visits.channel_cost_sessions, visits.CHANNEL_COST_SESSIONS_SQL),
 ]
 
 
