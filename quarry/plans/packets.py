@@ -16,7 +16,7 @@ from quarry.functions.ipv4 import cidr_address, cidr_length, ipv4_to_long, prefi
 from quarry.operators.calendar import zero_fill_days, zero_fill_minutes
 from quarry.operators.ranking import top_k, top_k_per_group
 from quarry.operators.sequence import running_sum
-from quarry.session import fresh_dir, write_table
+from quarry.session import fresh_dir, write_named, write_table
 from quarry.sources.packets import parse_capture_lines
 from quarry.sources.tables import read_table
 
@@ -108,16 +108,19 @@ SELECT 'tcp_udp_by_ports', CAST(g2 AS BIGINT), CAST(s2 AS BIGINT), g2 = s2 FROM
 
 def packet_top_combos(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent (proto, type) and (proto, spt, dpt) groups."""
-    p = packets(spark, data_dir)
-    by_type = p.where(F.col("proto").isNotNull() & F.col("type").isNotNull()).groupBy("proto", "type").agg(
-        F.count(F.lit(1)).alias("n")
+    # One pass over the packets; both families are re-aggregated from this small table.
+    combos = write_named(
+        packets(spark, data_dir).groupBy("proto", "type", "spt", "dpt").agg(F.count(F.lit(1)).alias("c")), "packet_combos"
+    )
+    by_type = combos.where(F.col("proto").isNotNull() & F.col("type").isNotNull()).groupBy("proto", "type").agg(
+        F.sum("c").alias("n")
     )
     by_type = top_k(by_type, k, [F.col("n").desc(), F.col("proto"), F.col("type")]).select(
         F.lit("proto_type").alias("family"), "rank", "proto", "type",
         F.lit(None).cast("string").alias("spt"), F.lit(None).cast("string").alias("dpt"), "n",
     )
-    ports = p.where(F.col("proto").isNotNull() & F.col("spt").isNotNull() & F.col("dpt").isNotNull())
-    by_ports = ports.groupBy("proto", "spt", "dpt").agg(F.count(F.lit(1)).alias("n"))
+    ports = combos.where(F.col("proto").isNotNull() & F.col("spt").isNotNull() & F.col("dpt").isNotNull())
+    by_ports = ports.groupBy("proto", "spt", "dpt").agg(F.sum("c").alias("n"))
     by_ports = top_k(by_ports, k, [F.col("n").desc(), F.col("proto"), F.col("spt"), F.col("dpt")]).select(
         F.lit("proto_ports").alias("family"), "rank", "proto", F.lit(None).cast("string").alias("type"), "spt", "dpt", "n"
     )
@@ -200,7 +203,7 @@ def packet_daily_counts(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     table.
     """
     p = packets(spark, data_dir).select("country", F.to_date("datetime").alias("day"))
-    per = p.groupBy("country", "day").agg(F.count(F.lit(1)).alias("n"))
+    per = write_named(p.groupBy("country", "day").agg(F.count(F.lit(1)).alias("n")), "packet_country_days")
     world = per.groupBy("day").agg(F.sum("n").alias("n")).select(F.lit("WORLD").alias("series"), "day", "n")
     totals = per.where(F.col("country").isNotNull()).groupBy("country").agg(F.sum("n").alias("t"))
     busiest = top_k(totals, k, [F.col("t").desc(), F.col("country")]).select("country")
@@ -251,8 +254,9 @@ def packet_top_source_trends(
     calendar expansion and the running total all work on that reduced table.
     """
     p = packets(spark, data_dir).select("country", "srcstr_proto", F.date_trunc("minute", "datetime").alias("minute"))
-    per = p.where(F.col("country").isNotNull()).groupBy("country", "srcstr_proto", "minute").agg(
-        F.count(F.lit(1)).alias("n")
+    per = write_named(
+        p.where(F.col("country").isNotNull()).groupBy("country", "srcstr_proto", "minute").agg(F.count(F.lit(1)).alias("n")),
+        "packet_pair_minutes",
     )
     c_tot = per.groupBy("country").agg(F.sum("n").alias("t"))
     countries = top_k(c_tot, n_countries, [F.col("t").desc(), F.col("country")]).select("country")
@@ -363,7 +367,10 @@ def packet_owner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = packets(spark, data_dir).where(F.col("srcstr").isNotNull())
     seen = p.groupBy("srcstr").agg(F.count(F.lit(1)).cast("bigint").alias("n_packets"))
-    seen = seen.withColumn("address", ipv4_to_long(F.col("srcstr")))
+    # Written once: the lookup reads the addresses twice, and without this
+    # boundary the optimizer would push the address filters into the raw-line
+    # scan, re-running the whole line parse for every copy of the filter.
+    seen = write_named(seen.withColumn("address", ipv4_to_long(F.col("srcstr"))), "packet_sources")
     blocks = read_table(spark, data_dir, "ip_blocks")
     return owner_by_longest_prefix(seen, blocks).select("srcstr", "n_packets", "block_id", "network", "owner")
 
@@ -392,9 +399,12 @@ def host_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sets are distinct values of small cardinality, taken in one
     aggregation each; the differences are anti joins between them.
     """
-    p = packets(spark, data_dir)
-    a = p.select(F.substring_index("capture_file", "/", 1).alias("h")).distinct()
-    b = p.where(F.col("host").isNotNull()).select(F.col("host").alias("h")).distinct()
+    pairs = write_named(
+        packets(spark, data_dir).select(F.substring_index("capture_file", "/", 1).alias("file_host"), "host").distinct(),
+        "packet_host_pairs",
+    )
+    a = pairs.select(F.col("file_host").alias("h")).distinct()
+    b = pairs.where(F.col("host").isNotNull()).select(F.col("host").alias("h")).distinct()
     only_a = a.join(b, "h", "left_anti").select(F.count(F.lit(1))).scalar()
     only_b = b.join(a, "h", "left_anti").select(F.count(F.lit(1))).scalar()
     n_a = a.select(F.count(F.lit(1))).scalar()
@@ -427,14 +437,14 @@ def packet_line_slice(spark: SparkSession, data_dir: str, start: int = 30825, st
     Positions come from a bucketed running count over line_id, so numbering
     the table never funnels it through one task.
     """
-    p = packets(spark, data_dir).select(
-        "line_id", "datetime", "host", "srcstr", "proto", "locale", "localeabbr", "postalcode"
-    ).withColumn("_one", F.lit(1))
-    numbered = running_sum(p, [], "line_id", "_one", LINE_ID_BUCKET, "_pos")
+    cols = ["line_id", "datetime", "host", "srcstr", "proto", "locale", "localeabbr", "postalcode"]
+    ids = write_named(packets(spark, data_dir).select("line_id", F.lit(1).alias("_one")), "packet_line_ids")
+    numbered = running_sum(ids, [], "line_id", "_one", LINE_ID_BUCKET, "_pos")
     pos = (F.col("_pos") - 1).cast("bigint")
-    return numbered.where((pos >= start) & (pos < stop)).select(
-        pos.alias("position"), "line_id", "datetime", "host", "srcstr", "proto", "locale", "localeabbr", "postalcode"
-    )
+    wanted = numbered.where((pos >= start) & (pos < stop)).select(pos.alias("position"), "line_id")
+    # A handful of ids: their rows are fetched with a broadcast semi join.
+    rows = packets(spark, data_dir).select(*cols).join(F.broadcast(wanted), "line_id")
+    return rows.select("position", *cols)
 
 
 PACKET_LINE_SLICE_SQL = f"""WITH {PACKETS_CTE},
@@ -460,11 +470,17 @@ def packet_distinct_sources_approx(spark: SparkSession, data_dir: str, rsd: floa
 def packet_spike_ports(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Port breakdown of the ``k`` sources with the busiest single minute."""
     p = packets(spark, data_dir).where(F.col("srcstr").isNotNull())
-    per_minute = p.groupBy("srcstr", F.date_trunc("minute", "datetime").alias("m")).agg(F.count(F.lit(1)).alias("c"))
+    # One pass over the packets to (source, minute, ports) counts; peaks and the
+    # port breakdown are both aggregated from it.
+    cells = write_named(
+        p.groupBy("srcstr", F.date_trunc("minute", "datetime").alias("m"), "spt", "dpt").agg(F.count(F.lit(1)).alias("c")),
+        "packet_source_cells",
+    )
+    per_minute = cells.groupBy("srcstr", "m").agg(F.sum("c").alias("c"))
     peaks = per_minute.groupBy("srcstr").agg(F.max("c").alias("peak"))
     top = top_k(peaks, k, [F.col("peak").desc(), F.col("srcstr")]).select("srcstr", "peak")
-    rows = p.select("srcstr", "spt", "dpt").join(F.broadcast(top), "srcstr")
-    return rows.groupBy("srcstr", "peak", "spt", "dpt").agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(
+    rows = cells.join(F.broadcast(top), "srcstr")
+    return rows.groupBy("srcstr", "peak", "spt", "dpt").agg(F.sum("c").cast("bigint").alias("n")).select(
         "srcstr", F.col("peak").cast("bigint"), "spt", "dpt", "n"
     )
 

@@ -155,9 +155,21 @@ def slot_labels_long(events: DataFrame) -> DataFrame:
     )
 
 
+def labelled_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form slot labels, written: the input of every scoring job.
+
+    The slot events are written first as well.  Each sequence step reads its
+    input twice (rows and per-bucket summaries); starting the chain from
+    written tables keeps the raw log from being re-read for every branch and
+    lets a lost executor resume from the last written step.
+    """
+    events = write_named(slot_events(typed_dispenses(spark, data_dir)), "vend_slot_events")
+    return write_named(slot_labels_long(events), "vend_slot_labels")
+
+
 def vend_slot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flavor sits in each of a station's three slots, at every dispense."""
-    long = slot_labels_long(slot_events(typed_dispenses(spark, data_dir)))
+    long = labelled_slots(spark, data_dir)
     return long.groupBy("station_id", "line_no").agg(
         *[F.max(F.when(F.col("slot") == i, F.col("label"))).alias(f"slot{i}_label") for i in SLOTS]
     )
@@ -187,8 +199,8 @@ FROM lab GROUP BY station_id, line_no
 
 
 def choice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The (station_id, line_no, slot, flavor, score) ratings, lazily."""
-    long = slot_labels_long(slot_events(typed_dispenses(spark, data_dir)))
+    """The (station_id, line_no, slot, flavor, score) ratings."""
+    long = labelled_slots(spark, data_dir)
     score = (
         F.when(F.col("flavor_name") == WATER, F.lit(None))
         .when(F.col("label") == F.col("flavor_name"), F.lit(2))
