@@ -104,7 +104,7 @@ WHERE gap_us IS NULL OR gap_us > 10000000
 
 def visit_gap_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest and largest kept gap of the de-duplicated log, and its time span."""
-    kept = debounced_log(spark, data_dir)
+    kept = visit_debounce(spark, data_dir)
     agg = kept.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_kept"),
         F.min("gap_us").alias("min_gap_us"),
@@ -187,7 +187,8 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     Built on the per-user de-duplicated log; a gap of exactly 30 minutes
     continues the session.
     """
-    return sessions_of(visit_debounce_per_user(spark, data_dir))
+    # Written first: the session steps read their input more than once.
+    return sessions_of(write_named(visit_debounce_per_user(spark, data_dir), "visit_debounce_per_user"))
 
 
 VISIT_SESSIONS_SQL = """
@@ -217,7 +218,7 @@ def channel_cost(spark: SparkSession, data_dir: str, rate_card: dict[str, str] |
     join ever pairs every row with every day.
     """
     rates = rate_card or RATE_CARD
-    kept = debounced_log(spark, data_dir).select(F.to_date("visit_time").alias("day"), "medium")
+    kept = visit_debounce(spark, data_dir).select(F.to_date("visit_time").alias("day"), "medium")
     paid = list(rates)
     counts = kept.where(F.col("medium").isin(paid)).groupBy("day", "medium").agg(F.count(F.lit(1)).alias("visits"))
     bounds = kept.select(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
@@ -252,7 +253,7 @@ FROM days d CROSS JOIN media m LEFT JOIN c ON c.day = d.day AND c.medium = m.med
 
 def channel_share(spark: SparkSession, data_dir: str, zone: str = "Asia/Singapore") -> DataFrame:
     """Percentage of each local day's kept visits that came from each medium."""
-    kept = debounced_log(spark, data_dir)
+    kept = visit_debounce(spark, data_dir)
     local = kept.select(F.to_date(F.from_utc_timestamp("visit_time", zone)).alias("local_date"), "medium")
     per = local.groupBy("local_date", "medium").agg(F.count(F.lit(1)).alias("visits"))
     # The day total is a window over the (day, medium) counts, a handful of rows per day.
@@ -290,7 +291,7 @@ def channel_attribution(
     First and last visit per user are found by ``min``/``max`` of a sort key
     (partial aggregation); the two credits per user are then summed per medium.
     """
-    kept = debounced_log(spark, data_dir)
+    kept = visit_debounce(spark, data_dir)
     key = F.struct(F.col("visit_time").alias("t"), *[c.alias(f"m{i}") for i, c in enumerate(nulls_first("medium"))])
     users = kept.groupBy("user_id").agg(F.min(key).getField("m1").alias("first"), F.max(key).getField("m1").alias("last"))
     credits = users.select(
