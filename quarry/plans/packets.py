@@ -17,7 +17,7 @@ from quarry.operators.calendar import zero_fill_days, zero_fill_minutes
 from quarry.operators.ranking import top_k, top_k_per_group
 from quarry.operators.sequence import running_sum
 from quarry.session import fresh_dir, write_named, write_table
-from quarry.sources.packets import parse_capture_lines
+from quarry.sources.packets import parse_capture_lines, split_tagged, tag_capture_lines
 from quarry.sources.tables import read_table
 
 
@@ -55,13 +55,15 @@ packets AS (
 def packet_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and repair the capture lines; write the packet and quarantine tables.
 
-    Returns the written packet table.  The quarantine table (line_id,
-    capture_file, text, n_fields) is written beside it, in ``quarantine/``.
+    Returns the written packet table.  The quarantine rows (line_id,
+    capture_file, text, n_fields) are written beside it, in the
+    ``accepted=false`` partition.
     """
-    parsed, quarantine = parse_capture_lines(read_table(spark, data_dir, "packet_lines"))
-    base = fresh_dir(spark, "packets")
-    write_table(quarantine, f"{base}/quarantine")
-    return write_table(parsed, f"{base}/packets")
+    # One scan and one parse: accepted and quarantined lines are written
+    # together, partitioned by the ``accepted`` flag.
+    tagged = tag_capture_lines(read_table(spark, data_dir, "packet_lines"))
+    written = write_table(tagged, fresh_dir(spark, "packets"), partition_by=["accepted"])
+    return split_tagged(written)[0]
 
 
 PACKET_LOAD_REPAIR_SQL = f"WITH {PACKETS_CTE} SELECT * FROM packets"

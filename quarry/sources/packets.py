@@ -35,14 +35,11 @@ def _parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``(line_id, capture_file, line)`` rows into (packets, quarantine).
+def tag_capture_lines(lines: DataFrame) -> DataFrame:
+    """Parse every capture line once into one table with an ``accepted`` flag.
 
-    Header lines and empty lines are dropped.  Packets have the header's
-    columns (empty text as NULL, nothing trimmed), ``datetime`` as a
-    timestamp, plus ``cc_locale`` and ``srcstr_proto``.  Quarantine rows keep
-    ``line_id``, ``capture_file``, the text and its field count.  Both outputs
-    are narrow projections of one scan and need no shuffle.
+    Accepted rows carry the packet columns; quarantined rows carry the text
+    and field count.  Header lines and empty lines are dropped.
     """
     body = lines.where((F.col("line") != F.lit(HEADER)) & (F.col("line") != F.lit("")))
     split = body.select("line_id", "capture_file", "line", F.split("line", ",", -1).alias("_parts"))
@@ -55,12 +52,38 @@ def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ).withColumn("_ts", _parse_time(F.col("_f").getItem(0)))
     ok = F.col("_f").isNotNull() & F.col("_ts").isNotNull()
     cols = [F.nullif(F.col("_f").getItem(i), F.lit("")).alias(c) for i, c in enumerate(PACKET_COLUMNS) if i > 0]
-    packets = staged.where(ok).select("line_id", "capture_file", F.col("_ts").alias("datetime"), *cols)
-    packets = packets.withColumns(
+    tagged = staged.select(
+        "line_id", "capture_file", ok.alias("accepted"), F.col("_ts").alias("datetime"), *cols,
+        F.col("line").alias("text"), "n_fields",
+    )
+    return tagged.withColumns(
         {
             "cc_locale": F.concat(F.col("cc"), F.lit("_"), F.col("localeabbr")),
             "srcstr_proto": F.concat(F.col("srcstr"), F.lit(" "), F.col("proto")),
         }
     )
-    quarantine = staged.where(~ok).select("line_id", "capture_file", F.col("line").alias("text"), "n_fields")
+
+
+PACKET_TABLE_COLUMNS = ["line_id", "capture_file", "datetime", *PACKET_COLUMNS[1:], "cc_locale", "srcstr_proto"]
+QUARANTINE_COLUMNS = ["line_id", "capture_file", "text", "n_fields"]
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(packets, quarantine) from the output of :func:`tag_capture_lines`."""
+    # A written table reads its partition column back as text, hence the cast.
+    accepted = F.col("accepted").cast("boolean")
+    packets = tagged.where(accepted).select(*PACKET_TABLE_COLUMNS)
+    quarantine = tagged.where(~accepted).select(*QUARANTINE_COLUMNS)
     return packets, quarantine
+
+
+def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``(line_id, capture_file, line)`` rows into (packets, quarantine).
+
+    Header lines and empty lines are dropped.  Packets have the header's
+    columns (empty text as NULL, nothing trimmed), ``datetime`` as a
+    timestamp, plus ``cc_locale`` and ``srcstr_proto``.  Quarantine rows keep
+    ``line_id``, ``capture_file``, the text and its field count.  Both outputs
+    are narrow projections of one scan and need no shuffle.
+    """
+    return split_tagged(tag_capture_lines(lines))
