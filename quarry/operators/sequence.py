@@ -22,14 +22,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 MINUTE_US = 60 * 1_000_000
+# Most slices a hot bucket is cut into, and the bucket id multiplier.
+MAX_SPLIT = 1 << 20
 
 
-def _bucketed(df: DataFrame, order_col: str, width: int) -> DataFrame:
-    return df.withColumn("_bkt", F.floor(F.col(order_col) / F.lit(width)))
+def _bucketed(df: DataFrame, order_col: str, width: int, keys: Sequence[str] = (), hot_rows: int | None = None) -> DataFrame:
+    """Add ``_bkt``, a bucket id that never decreases along ``order_col``.
+
+    Buckets are ``width`` wide.  With ``hot_rows``, a bucket holding more rows
+    than that is cut into equal slices of its width, as many as its row count
+    needs, so a burst inside one bucket is spread over several window
+    partitions.  The per-bucket counts come from one partial aggregation and
+    are joined back; use it where that count table is small (no keys, or few).
+    Integer arithmetic keeps the ids exact for any long order value.
+    """
+    q = f"`{order_col}`"
+    off = F.expr(f"pmod({q}, {int(width)})")
+    coarse = F.expr(f"({q} - pmod({q}, {int(width)})) div {int(width)}")
+    if hot_rows is None:
+        return df.withColumn("_bkt", coarse)
+    d = df.withColumn("_coarse", coarse).withColumn("_off", off)
+    counts = d.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    split = F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(MAX_SPLIT)).cast("long")
+    d = d.join(counts.select(*keys, "_coarse", split.alias("_split")), [*keys, "_coarse"])
+    sub = F.expr(f"(_off * _split) div {int(width)}")
+    return d.withColumn("_bkt", F.col("_coarse") * F.lit(MAX_SPLIT) + sub).drop("_coarse", "_off", "_split")
 
 
 def previous_row(
-    df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str], width: int, prefix: str = "prev_"
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    cols: Sequence[str],
+    width: int,
+    prefix: str = "prev_",
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``cols``: its value on the previous row.
 
@@ -38,7 +65,7 @@ def previous_row(
     first row of every key gets NULLs.
     """
     keys = list(keys)
-    d = _bucketed(df, order_col, width)
+    d = _bucketed(df, order_col, width, keys, hot_rows)
     inner = Window.partitionBy(*keys, "_bkt").orderBy(order_col)
     payload = F.struct(*[F.col(c) for c in cols])
     d = d.withColumn("_prev_in", F.lag(payload).over(inner))
@@ -51,13 +78,15 @@ def previous_row(
     return d.drop("_bkt", "_prev_in", "_prev_bkt")
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order_col: str, value: str, width: int, out: str) -> DataFrame:
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order_col: str, value: str, width: int, out: str, hot_rows: int | None = None
+) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one.
 
     ``(keys, order_col)`` must be unique.
     """
     keys = list(keys)
-    d = _bucketed(df, order_col, width)
+    d = _bucketed(df, order_col, width, keys, hot_rows)
     inner = Window.partitionBy(*keys, "_bkt").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in", F.sum(value).over(inner))
     summary = d.groupBy(*keys, "_bkt").agg(F.sum(value).alias("_tot"))
@@ -97,6 +126,7 @@ def gaps_in_order(
     row_id: str,
     width: int = MINUTE_US,
     from_epoch: bool = False,
+    hot_rows: int = 2_000_000,
 ) -> DataFrame:
     """Add ``gap_us``: this row's time minus that of the previous row in order.
 

@@ -441,7 +441,7 @@ def packet_line_slice(spark: SparkSession, data_dir: str, start: int = 30825, st
     """
     cols = ["line_id", "datetime", "host", "srcstr", "proto", "locale", "localeabbr", "postalcode"]
     ids = write_named(packets(spark, data_dir).select("line_id", F.lit(1).alias("_one")), "packet_line_ids")
-    numbered = running_sum(ids, [], "line_id", "_one", LINE_ID_BUCKET, "_pos")
+    numbered = running_sum(ids, [], "line_id", "_one", LINE_ID_BUCKET, "_pos", hot_rows=2_000_000)
     pos = (F.col("_pos") - 1).cast("bigint")
     wanted = numbered.where((pos >= start) & (pos < stop)).select(pos.alias("position"), "line_id")
     # A handful of ids: their rows are fetched with a broadcast semi join.

@@ -45,7 +45,7 @@ def _indexed(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     # Flavors are numbered in the order of a 64-bit hash of their name.
     flavors = ratings.select("flavor").distinct().withColumn("_o", F.xxhash64("flavor"))
-    flavors = dense_index(flavors, [], "_o", 1 << 56, "_fidx").select(
+    flavors = dense_index(flavors, [], "_o", 1 << 40, "_fidx").select(
         "flavor", F.col("_fidx").cast("int").alias("fidx")
     )
     return stations, flavors

@@ -77,3 +77,31 @@ def test_gaps_with_ties_and_repeats(spark, seed, width):
         assert len(merged) == n
         for a, b in zip(merged["gap_us"], merged["gap"]):
             assert (pd.isna(a) and pd.isna(b)) or a == b
+
+
+@pytest.mark.parametrize("hot_rows", [1, 4])
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_hot_buckets_are_split(spark, hot_rows, keys):
+    pdf = _frame(9)
+    # A burst: many rows inside one bucket of width 1000.
+    pdf.loc[:150, "o"] = np.arange(151) * 3 + 5000
+    df = spark.createDataFrame(pdf, "k long, o long, v long")
+    got = previous_row(df, keys, "o", ["o"], 1000, hot_rows=hot_rows)
+    got = running_sum(got.withColumn("one", F.lit(1)), keys, "o", "one", 1000, "run", hot_rows=hot_rows).toPandas()
+    want = pdf.sort_values([*keys, "o"]).reset_index(drop=True)
+    if keys:
+        g = want.groupby(keys, sort=False)
+        want["prev_o"], want["run"] = g["o"].shift(1), g.cumcount() + 1
+    else:
+        want["prev_o"], want["run"] = want["o"].shift(1), np.arange(1, len(want) + 1)
+    got = got.sort_values([*keys, "o"]).reset_index(drop=True)
+    assert [None if pd.isna(x) else int(x) for x in got["prev_o"]] == [None if pd.isna(x) else int(x) for x in want["prev_o"]]
+    assert list(got["run"]) == list(want["run"])
+
+
+def test_huge_order_values(spark):
+    # Order values near the ends of the long range stay in order.
+    vals = [-(2**62), -5, 0, 7, 2**62, 2**63 - 10]
+    df = spark.createDataFrame([(v,) for v in vals], "o long").withColumn("one", F.lit(1))
+    got = running_sum(df, [], "o", "one", 1 << 40, "run", hot_rows=1).orderBy("o").collect()
+    assert [r["run"] for r in got] == list(range(1, len(vals) + 1))
