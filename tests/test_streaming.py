@@ -44,7 +44,6 @@ def test_visit_sessions_survive_restart_and_disorder(spark, sf001):
     for i, (piece, path) in enumerate(pieces):
         piece.coalesce(1).write.parquet(path + ".dir")
         import glob
-        import os
         import shutil
 
         produced = glob.glob(path + ".dir/*.parquet")[0]
