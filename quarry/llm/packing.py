@@ -15,14 +15,16 @@ all groups are packed together, until one group holds them all.
 from __future__ import annotations
 
 import random
+import sys
 import zlib
+from array import array
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm.tokenizer_files import byte_level_encoder, joins_space, send_tokenizer, spaced_words
+from quarry.llm.tokenizer_files import byte_level_encoder, send_tokenizer
 from quarry.session import write_named
 from quarry.sources.tables import read_table
 
@@ -31,35 +33,20 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 2
 GROUP = 4096
 ISLANDS, EPOCHS = 2, 2
-POPULATION, GENERATIONS = 6, 12
+POPULATION, GENERATIONS = 6, 6
 # Sequences of each group that are opened again for the next round.
 REOPENED = 4
-# Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
-
-_ids: dict[str, dict[str, bytes | None]] = {}
 
 Bins = list[list[int]]
 
 
-def document_ids(text: str, encoder, known: dict[str, bytes | None]) -> bytes:
-    """The ids of a text as little-endian unsigned 32-bit integers; words are looked up in ``known`` first."""
-    pack = lambda ids: np.array(ids, dtype="<u4").tobytes()
-    if not text or encoder.has_special(text):
-        return pack(encoder.text(text)) if text else b""
-    first, *words = spaced_words(text)
-    if not first:
-        return pack(encoder.piece(text))
-    found = list(map(known.get, words))
-    for i in [i for i, ids in enumerate(found) if ids is None]:
-        word = words[i]
-        if joins_space(word):
-            return pack(encoder.piece(text))
-        found[i] = known.get(word) or pack(encoder.piece(" " + word))
-        if len(known) >= CACHED_WORDS:
-            known.clear()
-        known[word] = found[i]
-    return pack(encoder.piece(first)) + b"".join(found)
+def document_ids(text: str, encoder) -> bytes:
+    """The ids of a text and ``END_OF_DOCUMENT``, as little-endian unsigned 32-bit integers."""
+    ids = array("I", encoder.text(text) if text else [])
+    ids.append(END_OF_DOCUMENT)
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
 
 
 def pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = TOKENIZER, folder: str | None = None) -> DataFrame:
@@ -72,10 +59,10 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = TOKENIZER
     fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
 
     def cut(texts: pa.Array) -> pa.Array:
-        encoder, known = byte_level_encoder(source.value), _ids.setdefault(tokenizer, {})
+        encoder = byte_level_encoder(source.value)
         offsets, rows = [0], []
         for text in texts.to_pylist():
-            ids = document_ids(text or "", encoder, known) + END_OF_DOCUMENT.to_bytes(4, "little")
+            ids = document_ids(text or "", encoder)
             n = len(ids) // 4
             start, end, piece = 0, n % capacity or capacity, 0
             while start < n:
