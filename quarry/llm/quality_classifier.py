@@ -134,12 +134,13 @@ def with_quality_score(docs: DataFrame, out: str = "junk_score") -> DataFrame:
     """
     vote = F.arrow_udf(lambda texts: pa.array([votes(statistics(t.as_py())) for t in as_bytes(texts)], pa.int32()), "int")
     # Equal texts cast one ballot and one sample, so large groups of copies don't decide alone.
-    cast = docs.select(F.xxhash64(TEXT).alias("key"), vote(TEXT).alias("votes")).where("key is not null")
+    given = docs.where(F.col(TEXT).isNotNull())
+    cast = given.select(F.xxhash64(TEXT).alias("key"), vote(TEXT).alias("votes"))
     ballots = write_named(cast.groupBy("key").agg(F.min("votes").alias("votes")), "quality-votes")
     counts = {r.votes: r["count"] for r in ballots.groupBy("votes").count().collect()}
     junk = junk_probabilities(counts)
     chosen = ballots.orderBy("key").limit(TRAINING_DOCS)
-    keyed = docs.select(F.xxhash64(TEXT).alias("key"), F.col(TEXT))
+    keyed = given.select(F.xxhash64(TEXT).alias("key"), F.col(TEXT))
     rows = keyed.join(F.broadcast(chosen), "key").dropDuplicates(["key"]).select(TEXT, "votes").collect()
     rows.sort(key=lambda r: r[0])
     texts = [r[0].encode() for r in rows]
