@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 # The split pattern of byte-level BPE vocabularies with contractions.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer pieces of text go to the tokenizers library, whose pattern engine has no stack limit.
-LONGEST_FAST = 20_000
+LONGEST_FAST = 200_000
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
