@@ -14,10 +14,21 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     constant column, hence the explicit formula.
     """
     width = (hi - lo) / F.lit(bins)
-    raw = F.floor((x - lo) / width) + F.lit(1)
+    near = F.greatest(F.lit(1), F.least(F.floor((x - lo) / width) + F.lit(1), F.lit(bins)))
+    # The division may round across an edge, so the edges themselves decide.
+    exact = (
+        F.when((near < bins) & (x >= lo + near * width), near + 1)
+        .when((near > 1) & (x < lo + (near - 1) * width), near - 1)
+        .otherwise(near)
+    )
+    return F.when(x.isNull(), F.lit(None)).when(hi == lo, F.lit(1)).otherwise(exact).cast("int")
+
+
+def equal_width_bin_sql(x: str, lo: str, hi: str, bins: int) -> str:
+    """The SQL text for :func:`equal_width_bin`."""
+    width = f"(({hi} - {lo}) / {bins})"
+    near = f"greatest(1, least(CAST(floor(({x} - {lo}) / {width}) AS BIGINT) + 1, {bins}))"
     return (
-        F.when(x.isNull(), F.lit(None))
-        .when(hi == lo, F.lit(1))
-        .otherwise(F.least(raw, F.lit(bins)))
-        .cast("int")
+        f"CASE WHEN {hi} = {lo} THEN 1 WHEN {near} < {bins} AND {x} >= {lo} + {near} * {width} THEN {near} + 1 "
+        f"WHEN {near} > 1 AND {x} < {lo} + ({near} - 1) * {width} THEN {near} - 1 ELSE {near} END"
     )

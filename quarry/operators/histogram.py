@@ -31,7 +31,10 @@ def histogram(
     data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if keys:
         ranges = data.groupBy(*keys).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-        counted = data.join(ranges, keys)
+        # All ranges as one map value: rows find theirs without being moved.
+        entry = F.struct(F.struct(*keys).alias("key"), F.struct("lo", "hi").alias("value"))
+        own = F.try_element_at(ranges.select(F.map_from_entries(F.collect_list(entry))).scalar(), F.struct(*keys))
+        counted = data.select(*keys, "_v", own["lo"].alias("lo"), own["hi"].alias("hi"))
     else:
         # One range for the whole column: an uncorrelated scalar subquery,
         # evaluated once and inlined into the projection.

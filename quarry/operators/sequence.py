@@ -22,8 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 MINUTE_US = 60 * 1_000_000
-# Most slices a hot bucket is cut into, and the bucket id multiplier.
-MAX_SPLIT = 1 << 20
 
 
 def _bucketed(df: DataFrame, order_col: str, width: int, keys: Sequence[str] = (), hot_rows: int | None = None) -> DataFrame:
@@ -34,7 +32,7 @@ def _bucketed(df: DataFrame, order_col: str, width: int, keys: Sequence[str] = (
     needs, so a burst inside one bucket is spread over several window
     partitions.  The per-bucket counts come from one partial aggregation and
     are joined back; use it where that count table is small (no keys, or few).
-    Integer arithmetic keeps the ids exact for any long order value.
+    The id is then a (bucket, slice) pair, exact for any long order value.
     """
     q = f"`{order_col}`"
     off = F.expr(f"pmod({q}, {int(width)})")
@@ -43,10 +41,10 @@ def _bucketed(df: DataFrame, order_col: str, width: int, keys: Sequence[str] = (
         return df.withColumn("_bkt", coarse)
     d = df.withColumn("_coarse", coarse).withColumn("_off", off)
     counts = d.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
-    split = F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(MAX_SPLIT)).cast("long")
+    split = F.ceil(F.col("_n") / F.lit(hot_rows)).cast("decimal(20,0)")
     d = d.join(counts.select(*keys, "_coarse", split.alias("_split")), [*keys, "_coarse"])
-    sub = F.expr(f"(_off * _split) div {int(width)}")
-    return d.withColumn("_bkt", F.col("_coarse") * F.lit(MAX_SPLIT) + sub).drop("_coarse", "_off", "_split")
+    part = F.floor(F.col("_off").cast("decimal(20,0)") * F.col("_split") / F.lit(int(width)))
+    return d.withColumn("_bkt", F.struct("_coarse", part.alias("part"))).drop("_coarse", "_off", "_split")
 
 
 def previous_row(
@@ -146,7 +144,8 @@ def gaps_in_order(
     sort_key = F.struct(*[c.alias(f"_t{i}") for i, c in enumerate(tie_break)], F.col(row_id).alias("_id"))
     d = df.withColumn("_sk", sort_key)
     times = d.groupBy(*keys, time_us).agg(F.min("_sk").alias("_first_sk"))
-    times = previous_row(times, keys, time_us, [time_us], width, prefix="_prev_")
+    # Without keys a bucket holds everyone's rows, so a burst may need slices.
+    times = previous_row(times, keys, time_us, [time_us], width, prefix="_prev_", hot_rows=None if keys else hot_rows)
     d = d.join(times, [*keys, time_us])
     prev = F.col(f"_prev_{time_us}")
     if from_epoch:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quarry.functions.binning import equal_width_bin_sql
 from quarry.operators.histogram import histogram
 from quarry.operators.ranking import top_k
 from quarry.sources.tables import read_table
@@ -158,11 +159,10 @@ def payment_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> Dat
     return histogram(payments, "payment_amount", bins).select("bin", "lower", "upper", "n")
 
 
-PAYMENT_HISTOGRAM_SQL = """
+PAYMENT_HISTOGRAM_SQL = f"""
 WITH r AS (SELECT min(payment_amount) AS lo, max(payment_amount) AS hi FROM loan_payments),
 b AS (
-  SELECT CASE WHEN r.hi = r.lo THEN 1
-              ELSE least(CAST(floor((p.payment_amount - r.lo) / ((r.hi - r.lo) / 40)) AS BIGINT) + 1, 40) END AS bin
+  SELECT {equal_width_bin_sql("p.payment_amount", "r.lo", "r.hi", 40)} AS bin
   FROM loan_payments p, r WHERE p.payment_amount IS NOT NULL),
 c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
 SELECT CAST(g.bin AS INTEGER) AS bin,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from quarry.functions.ipv4 import cidr_address, cidr_length, ipv4_to_long, prefix_of
 from quarry.operators.calendar import zero_fill_days, zero_fill_minutes
 from quarry.operators.ranking import top_k, top_k_per_group
-from quarry.operators.sequence import running_sum
+from quarry.operators.sequence import previous_row, running_sum
 from quarry.session import fresh_dir, write_named, write_table
 from quarry.sources.packets import parse_capture_lines, split_tagged, tag_capture_lines
 from quarry.sources.tables import read_table
@@ -430,23 +430,16 @@ SELECT CAST((SELECT count(*) FROM a) AS BIGINT) AS n_files_hosts, CAST((SELECT c
          AND (SELECT count(*) FROM (SELECT h FROM b EXCEPT SELECT h FROM a)) = 0 AS equal
 """
 
-LINE_ID_BUCKET = 1 << 16
-
-
 def packet_line_slice(spark: SparkSession, data_dir: str, start: int = 30825, stop: int = 30830) -> DataFrame:
     """Accepted packets at 0-based positions ``start`` to ``stop - 1`` in line_id order.
 
-    Positions come from a bucketed running count over line_id, so numbering
-    the table never funnels it through one task.
+    Each task hands over its first ``stop`` rows at most, so the work in one
+    place depends on the slice and not on the table.
     """
     cols = ["line_id", "datetime", "host", "srcstr", "proto", "locale", "localeabbr", "postalcode"]
-    ids = write_named(packets(spark, data_dir).select("line_id", F.lit(1).alias("_one")), "packet_line_ids")
-    numbered = running_sum(ids, [], "line_id", "_one", LINE_ID_BUCKET, "_pos", hot_rows=2_000_000)
-    pos = (F.col("_pos") - 1).cast("bigint")
-    wanted = numbered.where((pos >= start) & (pos < stop)).select(pos.alias("position"), "line_id")
-    # A handful of ids: their rows are fetched with a broadcast semi join.
-    rows = packets(spark, data_dir).select(*cols).join(F.broadcast(wanted), "line_id")
-    return rows.select("position", *cols)
+    rows = packets(spark, data_dir).select(*cols).orderBy("line_id").limit(stop).offset(start)
+    position = F.row_number().over(Window.orderBy("line_id")) + F.lit(start - 1)
+    return rows.select(position.cast("bigint").alias("position"), *cols)
 
 
 PACKET_LINE_SLICE_SQL = f"""WITH {PACKETS_CTE},
@@ -507,3 +500,50 @@ def owner_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = blocks.groupBy("owner").agg(F.count(F.lit(1)).cast("bigint").alias("n_blocks"))
     keyed = owners.select("owner", F.expr("uuid()").alias("owner_uuid"), "n_blocks")
     return write_table(keyed, fresh_dir(spark, "owner_keys"))
+
+
+def packet_owner_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every source's owner by its surrogate key, and read the store back with names.
+
+    The key table is written first, so the stored keys stay valid for later
+    reads.  Sources without an owner are not stored.
+    """
+    keys = owner_surrogate_keys(spark, data_dir).select("owner", "owner_uuid")
+    lookups = packet_owner_lookup(spark, data_dir).where(F.col("owner").isNotNull())
+    stored = write_named(lookups.join(keys, "owner").select("srcstr", "owner_uuid", "n_packets"), "packet_owners")
+    return stored.join(keys, "owner_uuid").select("srcstr", "owner_uuid", "owner", "n_packets")
+
+
+def packet_port_scan_sources(spark: SparkSession, data_dir: str, minutes: int = 60, min_ports: int = 10) -> DataFrame:
+    """Sources that touch at least ``min_ports`` distinct destination ports within ``minutes``.
+
+    A window starts at any of a source's packets.  A packet adds its port to
+    all windows that start after the port's packet before it, and at most
+    ``minutes`` earlier.  Those spans of starts don't overlap for one port, so a
+    running sum of where they begin and end counts the distinct ports of every
+    window, without comparing packets with each other.
+    """
+    p = packets(spark, data_dir).where(F.col("srcstr").isNotNull() & F.col("dpt").isNotNull() & F.col("datetime").isNotNull())
+    seconds = F.unix_seconds(F.col("datetime").cast("timestamp")).alias("t")
+    seen = write_named(p.select("srcstr", "dpt", seconds).distinct(), "packet_port_times")
+    span = 60 * minutes
+    touched = previous_row(seen, ["srcstr", "dpt"], "t", ["t"], 24 * 3600)
+    begins = F.greatest(F.coalesce(F.col("prev_t"), F.col("t") - span), F.col("t") - span) + 1
+    change = lambda at, n: F.struct(at.alias("t"), F.lit(n).alias("change"), F.lit(False).alias("starts"))
+    changes = touched.select("srcstr", F.explode(F.array(change(begins, 1), change(F.col("t") + 1, -1))).alias("c")).select("srcstr", "c.*")
+    starts = seen.select("srcstr", "t", F.lit(0).alias("change"), F.lit(True).alias("starts"))
+    places = changes.union(starts).groupBy("srcstr", "t").agg(F.sum("change").alias("change"), F.max("starts").alias("starts"))
+    ports = running_sum(places, ["srcstr"], "t", "change", 24 * 3600, "ports").where("starts")
+    best = F.max(F.struct("ports", (-F.col("t")).alias("before"))).alias("best")
+    found = ports.groupBy("srcstr").agg(best).where(F.col("best.ports") >= min_ports)
+    start = F.timestamp_seconds(-F.col("best.before")).cast("timestamp_ntz")
+    return found.select("srcstr", F.col("best.ports").cast("bigint").alias("max_ports"), start.alias("window_start"))
+
+
+PACKET_PORT_SCAN_SOURCES_SQL = f"""WITH {PACKETS_CTE},
+d AS (SELECT DISTINCT srcstr, dpt, datetime AS t FROM packets WHERE srcstr IS NOT NULL AND dpt IS NOT NULL AND datetime IS NOT NULL),
+w AS (SELECT a.srcstr, a.t, count(DISTINCT b.dpt) AS n FROM (SELECT DISTINCT srcstr, t FROM d) a
+      JOIN d b ON a.srcstr = b.srcstr AND b.t >= a.t AND b.t < a.t + INTERVAL 60 MINUTE GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY srcstr ORDER BY n DESC, t) AS r FROM w)
+SELECT srcstr, CAST(n AS BIGINT) AS max_ports, t AS window_start FROM r WHERE r = 1 AND n >= 10
+"""

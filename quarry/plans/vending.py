@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quarry.functions.binning import equal_width_bin_sql
 from quarry.operators.histogram import histogram
 from quarry.operators.sequence import dense_index, fill_forward, previous_row, running_sum
 from quarry.session import fresh_dir, write_named
@@ -331,8 +332,7 @@ def vend_time_histogram(spark: SparkSession, data_dir: str, bins: int = 152) ->
 VEND_TIME_HISTOGRAM_SQL = f"""WITH {VEND_LOAD_CTE},
 v AS (SELECT flavor_name, epoch_us(timestamp) AS t FROM vend),
 r AS (SELECT flavor_name, min(t) AS lo, max(t) AS hi FROM v GROUP BY flavor_name),
-b AS (SELECT v.flavor_name, CASE WHEN r.hi = r.lo THEN 1
-              ELSE least(CAST(floor((v.t - r.lo) / ((r.hi - r.lo) / 152)) AS BIGINT) + 1, 152) END AS bin
+b AS (SELECT v.flavor_name, {equal_width_bin_sql("v.t", "r.lo", "r.hi", 152)} AS bin
       FROM v JOIN r ON v.flavor_name = r.flavor_name),
 c AS (SELECT flavor_name, bin, count(*) AS n FROM b GROUP BY 1, 2)
 SELECT r.flavor_name, CAST(g.bin AS INTEGER) AS bin, make_timestamp(r.lo) AS t_min, make_timestamp(r.hi) AS t_max,

@@ -53,13 +53,20 @@ def read_folder(
     return df.withColumn(file_col, F.col("_metadata.file_name"))
 
 
-def with_file_ordinal(df: DataFrame, file_col: str = "source", out: str = "file_ordinal") -> DataFrame:
-    """Add the 0-based position of each row's file among all file names, in name order.
+def folder_files(spark: SparkSession, folder: str, pattern: str = "*.csv", file_col: str = "source") -> DataFrame:
+    """The names of all matching files of ``folder``, those with only a header or nothing at all included."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return listing.select(F.url_decode(F.regexp_replace(F.substring_index("path", "/", -1), r"\+", "%2B")).alias(file_col))
 
-    The numbering runs over the distinct file names only (one row per file),
-    and is joined back to the rows.
+
+def with_file_ordinal(df: DataFrame, file_col: str = "source", out: str = "file_ordinal", files: DataFrame | None = None) -> DataFrame:
+    """Add the 0-based position of each row's file among all files, in name order.
+
+    ``files`` lists the names (see :func:`folder_files`), so files without rows
+    count too; without it only files with rows do.  The numbering runs over one
+    row per file and is joined back to the rows.
     """
-    names = df.select(file_col).distinct()
+    names = (df if files is None else files).select(file_col).distinct()
     numbered = names.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).cast("int").alias(out))
     return df.join(numbered, file_col)
 
