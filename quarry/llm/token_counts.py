@@ -32,20 +32,12 @@ def word_length(encoder, word: str) -> int | None:
     return None if joins_space(word) else len(encoder.piece(" " + word))
 
 
-def frequent_word_lengths(docs: DataFrame, source) -> dict[str, int | None]:
-    """Token counts of the most frequent words in ``SAMPLE_TEXTS`` texts, counted in one task."""
-
-    def count(batches):
-        words = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                words.update(spaced_words(text or "")[1:])
-        encoder = byte_level_encoder(source.value)
-        top = [w for w, n in words.most_common(FREQUENT_WORDS) if n > 1]
-        yield pa.RecordBatch.from_pydict({"word": pa.array(top, pa.string()), "n": pa.array([word_length(encoder, w) for w in top], pa.int32())})
-
-    sample = docs.select("text").limit(SAMPLE_TEXTS).coalesce(1)
-    return {r.word: r.n for r in sample.mapInArrow(count, "word string, n int").collect()}
+def frequent_word_lengths(docs: DataFrame, encoder) -> dict[str, int]:
+    """Token counts of the most frequent words in the first ``SAMPLE_TEXTS`` texts that Spark comes by."""
+    words = Counter()
+    for row in docs.select("text").limit(SAMPLE_TEXTS).collect():
+        words.update(spaced_words(row.text or "")[1:])
+    return {w: word_length(encoder, w) for w, n in words.most_common(FREQUENT_WORDS) if n > 1 and not joins_space(w)}
 
 
 def with_token_counts(docs: DataFrame, out: str = "n_tokens", tokenizer: str = TOKENIZER, folder: str | None = None) -> DataFrame:
@@ -57,7 +49,7 @@ def with_token_counts(docs: DataFrame, out: str = "n_tokens", tokenizer: str = T
     """
     spark = docs.sparkSession
     source = send_tokenizer(spark, tokenizer, folder)
-    frequent = spark.sparkContext.broadcast(frequent_word_lengths(docs, source))
+    frequent = spark.sparkContext.broadcast(frequent_word_lengths(docs, byte_level_encoder(source.value)))
 
     def count(texts: pa.Array) -> pa.Array:
         encoder, table = byte_level_encoder(source.value), frequent.value
