@@ -21,6 +21,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from quarry.session import write_named
+
 MINUTE_US = 60 * 1_000_000
 
 
@@ -55,19 +57,20 @@ def previous_row(
     width: int,
     prefix: str = "prev_",
     hot_rows: int | None = None,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``cols``: its value on the previous row.
 
-    The previous row is the one with the largest smaller ``order_col`` among
-    rows with the same ``keys``; ``(keys, order_col)`` must be unique.  The
-    first row of every key gets NULLs.
+    Rows with the same ``keys`` are ordered by ``order_col``, then by the
+    columns ``tie_break``; together these must be unique.  The first row of
+    every key gets NULLs.
     """
     keys = list(keys)
     d = _bucketed(df, order_col, width, keys, hot_rows)
-    inner = Window.partitionBy(*keys, "_bkt").orderBy(order_col)
+    inner = Window.partitionBy(*keys, "_bkt").orderBy(order_col, *tie_break)
     payload = F.struct(*[F.col(c) for c in cols])
     d = d.withColumn("_prev_in", F.lag(payload).over(inner))
-    summary = d.groupBy(*keys, "_bkt").agg(F.max_by(payload, F.col(order_col)).alias("_last"))
+    summary = d.groupBy(*keys, "_bkt").agg(F.max_by(payload, F.struct(order_col, *tie_break)).alias("_last"))
     outer = Window.partitionBy(*keys).orderBy("_bkt")
     summary = summary.select(*keys, "_bkt", F.lag("_last").over(outer).alias("_prev_bkt"))
     d = d.join(summary, [*keys, "_bkt"])
@@ -157,21 +160,21 @@ def gaps_in_order(
     )
 
 
-def dense_index(df: DataFrame, outer: Sequence[str], order_col: str, width: int, out: str) -> DataFrame:
-    """Add ``out``: a gap-free 0-based row number in order of (``outer``, ``order_col``).
+def dense_index(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: a gap-free 0-based row number in ascending order of the columns ``order``.
 
-    ``(outer, order_col)`` must be unique.  Rows are counted per
-    (outer, bucket of order_col); a window over those counts - one row per
-    non-empty bucket - gives each bucket its starting offset, and a window
-    within each bucket numbers its rows.  No step sees the whole table in
-    one task.
+    Rows are sorted into ranges and written with their range and their place
+    in it.  A range starts where the ranges before it end, so the only window
+    runs over one row per range, and a key with very many rows is spread over
+    several ranges.
     """
-    outer = list(outer)
-    d = _bucketed(df, order_col, width)
-    counts = d.groupBy(*outer, "_bkt").agg(F.count(F.lit(1)).alias("_c"))
-    order = [*[F.col(c) for c in outer], F.col("_bkt")]
-    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*outer, "_bkt", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    within = F.row_number().over(Window.partitionBy(*outer, "_bkt").orderBy(order_col))
-    d = d.withColumn("_rn", within).join(offsets, [*outer, "_bkt"])
-    return d.withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop("_bkt", "_rn", "_off")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the partition above bit 33 and the row's place in it below.
+    placed = write_named(ranged.withColumn("_id", F.monotonically_increasing_id()), "ranged-rows")
+    part = F.shiftright("_id", 33)
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    numbered = placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    return numbered.withColumn(out, (F.col("_start") + place).cast("bigint")).drop("_part", "_id", "_start")

@@ -547,3 +547,26 @@ w AS (SELECT a.srcstr, a.t, count(DISTINCT b.dpt) AS n FROM (SELECT DISTINCT src
 r AS (SELECT *, row_number() OVER (PARTITION BY srcstr ORDER BY n DESC, t) AS r FROM w)
 SELECT srcstr, CAST(n AS BIGINT) AS max_ports, t AS window_start FROM r WHERE r = 1 AND n >= 10
 """
+
+
+def packet_host_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a source goes from one honeypot straight to another, for every pair of honeypots.
+
+    Moves are counted per source first, so a very busy source is one row per
+    pair before sources are put together.
+    """
+    p = packets(spark, data_dir).where(F.col("srcstr").isNotNull() & F.col("host").isNotNull())
+    seen = write_named(p.select("srcstr", "host", F.unix_seconds(F.col("datetime").cast("timestamp")).alias("t"), "line_id"), "packet_visits")
+    moved = previous_row(seen, ["srcstr"], "t", ["host"], 60, tie_break=["line_id"]).where("prev_host <> host")
+    per_source = moved.groupBy(F.col("prev_host").alias("from_host"), F.col("host").alias("to_host"), "srcstr").agg(F.count(F.lit(1)).alias("n"))
+    return per_source.groupBy("from_host", "to_host").agg(
+        F.sum("n").cast("bigint").alias("n_moves"), F.count(F.lit(1)).cast("bigint").alias("n_sources")
+    )
+
+
+PACKET_HOST_MOVES_SQL = f"""WITH {PACKETS_CTE},
+m AS (SELECT srcstr, host, lag(host) OVER (PARTITION BY srcstr ORDER BY datetime, line_id) AS before
+      FROM packets WHERE srcstr IS NOT NULL AND host IS NOT NULL)
+SELECT before AS from_host, host AS to_host, CAST(count(*) AS BIGINT) AS n_moves, CAST(count(DISTINCT srcstr) AS BIGINT) AS n_sources
+FROM m WHERE before <> host GROUP BY before, host
+"""

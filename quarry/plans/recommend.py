@@ -1,10 +1,11 @@
 """Flavor recommender: biased matrix factorization over station-flavor scores.
 
-The model predicts ``mean + station bias + flavor bias + p_station . q_flavor``.
-Mean and biases are regularized averages, computed with a few alternating
-aggregations over the ratings; the factors are fitted by MLlib's ALS on what
-the biases leave unexplained.  Every step is a distributed aggregation or
-ALS, so the ratings never pass through the driver.
+The model predicts ``mean + station bias + flavor bias + p_station . q_flavor``
+and minimises the squared error plus, for every rating, ``REG`` times the
+squares of the biases and factors that it involves.  Mean and biases are
+averages that a few alternating aggregations refine over the ratings reduced to
+one row per pair; the factors are fitted by MLlib's ALS on what the biases
+leave unexplained.  The ratings never pass through the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.sequence import dense_index
 from quarry.plans.vending import choice_scores, flavor_scores
-from quarry.session import fresh_dir, write_table
+from quarry.session import fresh_dir, write_named, write_table
 
 SCALE = (-1.0, 2.0)
 RANK = 100
@@ -24,72 +25,67 @@ REG = 0.02
 BIAS_ROUNDS = 5
 FOLDS = 5
 SEED = 7
-ID_BUCKET = 1 << 20
+# Ratings of one ALS block; small data sets use MLlib's own ten blocks.
+BLOCK_RATINGS = 5_000_000
 
 
 @dataclass
 class FittedRecommender:
-    mean: F.Column
-    station_bias: DataFrame
-    flavor_bias: DataFrame
-    factors: ALSModel | None
-    station_ids: DataFrame
-    flavor_ids: DataFrame
-
-
-def _indexed(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense integer ids for stations and flavors (ALS needs 32-bit ids)."""
-    stations = ratings.select("station_id").distinct()
-    stations = dense_index(stations, [], "station_id", ID_BUCKET, "_sidx").select(
-        "station_id", F.col("_sidx").cast("int").alias("sidx")
-    )
-    # Flavors are numbered in the order of a 64-bit hash of their name.
-    flavors = ratings.select("flavor").distinct().withColumn("_o", F.xxhash64("flavor"))
-    flavors = dense_index(flavors, [], "_o", 1 << 40, "_fidx").select(
-        "flavor", F.col("_fidx").cast("int").alias("fidx")
+    """A model as stored: its mean, and per station and flavor the bias (bs, bf) and index (sidx, fidx)."""
+
+    mean: float
+    stations: DataFrame
+    flavors: DataFrame
+    factors: ALSModel
+
+
+def load(spark: SparkSession, path: str) -> FittedRecommender:
+    """The model that :func:`fit` stored at ``path``."""
+    return FittedRecommender(
+        spark.read.parquet(f"{path}/mean").first()["mean"],
+        spark.read.parquet(f"{path}/stations"),
+        spark.read.parquet(f"{path}/flavors"),
+        ALSModel.load(f"{path}/factors"),
     )
-    return stations, flavors
 
 
-def fit(ratings: DataFrame, rank: int = RANK, reg: float = REG, seed: int = SEED, max_iter: int = 10) -> FittedRecommender:
-    """Fit mean, biases and factors on ``(station_id, flavor, score)`` ratings."""
+def fit(
+    ratings: DataFrame, rank: int = RANK, reg: float = REG, seed: int = SEED, max_iter: int = 10, path: str | None = None
+) -> FittedRecommender:
+    """Fit mean, biases and factors on ``(station_id, flavor, score)`` ratings and store them at ``path``, a new folder."""
     spark = ratings.sparkSession
-    r = ratings.select("station_id", "flavor", F.col("score").cast("double").alias("score"))
-    mean = r.select(F.avg("score")).scalar()
-    sb = r.select("station_id").distinct().withColumn("bs", F.lit(0.0))
-    fb = r.select("flavor").distinct().withColumn("bf", F.lit(0.0))
+    path = path or fresh_dir(spark, "recommender")
+    score = F.col("score").cast("double")
+    cells = ratings.groupBy("station_id", "flavor").agg(F.count(score).alias("n"), F.sum(score).alias("total"))
+    cells = write_named(cells, "rating-cells")
+    n_ratings, total = cells.agg(F.sum("n"), F.sum("total")).first()
+    mean = total / n_ratings
+    write_table(spark.createDataFrame([(mean,)], "mean double"), f"{path}/mean")
+
+    def bias(known: DataFrame, key: str, other: str, out: str) -> DataFrame:
+        left = F.sum(F.col("total") - F.col("n") * (F.lit(mean) + F.col(other)))
+        return known.groupBy(key).agg((left / (F.sum("n") * (1 + reg))).alias(out))
+
+    stations = cells.select("station_id").distinct().withColumn("bs", F.lit(0.0))
     for _ in range(BIAS_ROUNDS):
-        fb = (
-            r.join(sb, "station_id")
-            .groupBy("flavor")
-            .agg((F.sum(F.col("score") - mean - F.col("bs")) / (F.count(F.lit(1)) + reg)).alias("bf"))
-        )
-        sb = (
-            r.join(fb, "flavor")
-            .groupBy("station_id")
-            .agg((F.sum(F.col("score") - mean - F.col("bf")) / (F.count(F.lit(1)) + reg)).alias("bs"))
-        )
-    base = fresh_dir(spark, "recommender")
-    sb = write_table(sb, f"{base}/station_bias")
-    fb = write_table(fb, f"{base}/flavor_bias")
-    station_ids, flavor_ids = _indexed(r)
-    station_ids = write_table(station_ids, f"{base}/station_ids")
-    flavor_ids = write_table(flavor_ids, f"{base}/flavor_ids")
-    resid = (
-        r.join(sb, "station_id")
-        .join(fb, "flavor")
-        .join(station_ids, "station_id")
-        .join(flavor_ids, "flavor")
-        .select("sidx", "fidx", (F.col("score") - mean - F.col("bs") - F.col("bf")).alias("resid"))
+        flavors = bias(cells.join(stations, "station_id"), "flavor", "bs", "bf")
+        # Written, so that each round starts from the one before instead of repeating it.
+        flavors = write_named(flavors, "flavor-biases")
+        stations = write_named(bias(cells.join(flavors, "flavor"), "station_id", "bf", "bs"), "station-biases")
+    # ALS needs 32-bit ids.
+    stations = write_table(dense_index(stations, ["station_id"], "sidx").withColumn("sidx", F.col("sidx").cast("int")), f"{path}/stations")
+    flavors = write_table(dense_index(flavors, ["flavor"], "fidx").withColumn("fidx", F.col("fidx").cast("int")), f"{path}/flavors")
+    expected = cells.join(stations, "station_id").join(flavors, "flavor").select(
+        "station_id", "flavor", "sidx", "fidx", (F.lit(mean) + F.col("bs") + F.col("bf")).alias("expected")
     )
+    unexplained = ratings.join(expected, ["station_id", "flavor"]).select("sidx", "fidx", (score - F.col("expected")).alias("rest"))
+    blocks = max(10, -(-n_ratings // BLOCK_RATINGS))
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, userCol="sidx", itemCol="fidx", ratingCol="resid",
-        nonnegative=False, implicitPrefs=False, coldStartStrategy="nan", seed=seed,
+        rank=rank, maxIter=max_iter, regParam=reg, userCol="sidx", itemCol="fidx", ratingCol="rest",
+        numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="nan", seed=seed,
     )
-    model = als.fit(resid)
-    model.write().save(f"{base}/factors")
-    model = ALSModel.load(f"{base}/factors")
-    return FittedRecommender(mean, sb, fb, model, station_ids, flavor_ids)
+    als.fit(unexplained).write().save(f"{path}/factors")
+    return load(spark, path)
 
 
 def predict(model: FittedRecommender, pairs: DataFrame) -> DataFrame:
@@ -97,28 +93,22 @@ def predict(model: FittedRecommender, pairs: DataFrame) -> DataFrame:
 
     Unknown stations or flavors fall back to the biases that exist, else the mean.
     """
-    d = (
-        pairs.join(model.station_bias, "station_id", "left")
-        .join(model.flavor_bias, "flavor", "left")
-        .join(model.station_ids, "station_id", "left")
-        .join(model.flavor_ids, "flavor", "left")
-    )
-    if model.factors is not None:
-        d = model.factors.setPredictionCol("_dot").transform(d)
-        dot = F.when(F.isnan("_dot"), 0.0).otherwise(F.coalesce(F.col("_dot"), F.lit(0.0)))
-    else:
-        dot = F.lit(0.0)
-    raw = model.mean + F.coalesce(F.col("bs"), F.lit(0.0)) + F.coalesce(F.col("bf"), F.lit(0.0)) + dot
+    known = pairs.join(model.stations, "station_id", "left").join(model.flavors, "flavor", "left")
+    # ALS refuses NULL ids, and knows nothing of -1.
+    known = known.na.fill(-1, subset=["sidx", "fidx"])
+    scored = model.factors.setPredictionCol("_dot").transform(known)
+    or_zero = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+    raw = F.lit(model.mean) + or_zero("bs") + or_zero("bf") + or_zero("_dot")
     clipped = F.least(F.greatest(raw, F.lit(SCALE[0])), F.lit(SCALE[1]))
-    return d.withColumn("predicted", clipped.cast("double")).drop("bs", "bf", "sidx", "fidx", "_dot")
+    return scored.withColumn("predicted", clipped).drop("bs", "bf", "sidx", "fidx", "_dot")
 
 
 def flavor_recommender_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all ratings and predict every station-flavor pair, tried or not.
 
     The grid is every rated station times every rated flavor; the flavor list
-    is a small array exploded per station.  Fitted biases, id maps and ALS
-    factors are written, so predictions can reuse the model.
+    is a small array exploded per station.  The fitted model is stored, so that
+    :func:`load` can bring it back for other predictions.
     """
     ratings = write_table(choice_scores(spark, data_dir), fresh_dir(spark, "ratings"))
     model = fit(ratings)
@@ -130,6 +120,21 @@ def flavor_recommender_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_flavor_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every station, its worst scoring flavor and the untried one with the best prediction."""
+    pairs = flavor_recommender_fit(spark, data_dir)
+    tried = F.col("observed_mean").isNotNull()
+    # The smallest struct: lowest score or highest prediction, then the first name.
+    chosen = pairs.groupBy("station_id").agg(
+        F.min(F.when(tried, F.struct("observed_mean", "flavor"))).alias("cut"),
+        F.min(F.when(~tried, F.struct((-F.col("predicted")).alias("against"), "flavor"))).alias("add"),
+    )
+    return chosen.select(
+        "station_id", F.col("cut.flavor").alias("cut_flavor"), F.col("cut.observed_mean").alias("cut_score"),
+        F.col("add.flavor").alias("add_flavor"), (-F.col("add.against")).alias("add_predicted"),
+    )
+
+
 def flavor_recommender_cv(spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """k-fold cross-validated RMSE and MAE of the recommender.
 
@@ -171,14 +176,14 @@ def flavor_recommender_predict(spark: SparkSession, data_dir: str, draws: int =
     """
     ratings = write_table(choice_scores(spark, data_dir), fresh_dir(spark, "ratings"))
     model = fit(ratings)
-    n_st = model.station_ids.select(F.count(F.lit(1))).scalar()
-    n_fl = model.flavor_ids.select(F.count(F.lit(1))).scalar()
+    n_st = model.stations.select(F.count(F.lit(1))).scalar()
+    n_fl = model.flavors.select(F.count(F.lit(1))).scalar()
     picks = spark.range(draws).select(
         F.col("id").cast("int").alias("draw"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("station")), n_st).cast("int").alias("sidx"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("flavor")), n_fl).cast("int").alias("fidx"),
     )
-    pairs = picks.join(model.station_ids, "sidx").join(model.flavor_ids, "fidx").select("draw", "station_id", "flavor")
+    pairs = picks.join(model.stations, "sidx").join(model.flavors, "fidx").select("draw", "station_id", "flavor")
     observed = flavor_scores(ratings).select("station_id", "flavor", F.col("mean_score").alias("observed_mean"))
     return predict(model, pairs).join(observed, ["station_id", "flavor"], "left").select(
         "draw", "station_id", "flavor", "predicted", "observed_mean"

@@ -375,7 +375,7 @@ def vend_export_entry_num(spark: SparkSession, data_dir: str) -> DataFrame:
     ``entry_num`` follows (station_id, line_no) with no gaps.  The CSV folder
     has a header line; the returned table is read back from it.
     """
-    d = dense_index(typed_dispenses(spark, data_dir), ["station_id"], "line_no", LINE_BUCKET, "entry_num")
+    d = dense_index(typed_dispenses(spark, data_dir), ["station_id", "line_no"], "entry_num")
     out = d.select("entry_num", *VEND_COLUMNS)
     path = fresh_dir(spark, "vend_export")
     out.write.option("header", True).csv(path)
@@ -385,3 +385,63 @@ def vend_export_entry_num(spark: SparkSession, data_dir: str) -> DataFrame:
 VEND_EXPORT_ENTRY_NUM_SQL = f"""WITH {VEND_LOAD_CTE}
 SELECT CAST(row_number() OVER (ORDER BY station_id, line_no) - 1 AS BIGINT) AS entry_num, * FROM vend
 """
+
+
+def vend_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a slot stood empty, from its first empty line to the line after its last.
+
+    Only lines at which a slot is empty, or was so on the line before, matter.
+    Counting the periods begun so far numbers them, and one aggregation per
+    period finds its start, length and end.
+    """
+    levels = [f"flav{i}_lvl_after" for i in SLOTS]
+    lines = previous_row(vend_load(spark, data_dir), ["station_id"], "line_no", levels, LINE_BUCKET)
+    is_empty = lambda level: F.coalesce(F.col(level) <= 0, F.lit(False))
+    states = [F.struct(F.lit(i).alias("slot"), is_empty(c).alias("empty"), is_empty(f"prev_{c}").alias("was_empty")) for i, c in zip(SLOTS, levels)]
+    slots = lines.select("station_id", "line_no", "timestamp", F.inline(F.array(*states))).where("empty or was_empty")
+    begun = slots.withColumn("begins", (F.col("empty") & ~F.col("was_empty")).cast("int"))
+    periods = running_sum(begun, ["station_id", "slot"], "line_no", "begins", LINE_BUCKET, "period")
+    line = F.struct("line_no", "timestamp")
+    found = periods.groupBy("station_id", "slot", "period").agg(
+        F.min(line).alias("start"), F.count_if("empty").cast("bigint").alias("n_rows"), F.min(F.when(~F.col("empty"), line)).alias("end")
+    )
+    return found.select(
+        "station_id", "slot", F.col("start.line_no").alias("start_line"), F.col("start.timestamp").alias("start_time"),
+        "n_rows", F.col("end.line_no").alias("end_line"), F.col("end.timestamp").alias("end_time"),
+    )
+
+
+VEND_STOCKOUTS_SQL = f"""WITH {VEND_LOAD_CTE},
+l AS (SELECT station_id, line_no, timestamp, s.slot,
+             coalesce(CASE s.slot WHEN 1 THEN flav1_lvl_after WHEN 2 THEN flav2_lvl_after ELSE flav3_lvl_after END <= 0, false) AS empty
+      FROM vend CROSS JOIN (VALUES (1), (2), (3)) s(slot)),
+n AS (SELECT *, lead(line_no) OVER w AS next_line, lead(timestamp) OVER w AS next_time,
+             count(*) FILTER (WHERE NOT empty) OVER (PARTITION BY station_id, slot ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS filled
+      FROM l WINDOW w AS (PARTITION BY station_id, slot ORDER BY line_no))
+SELECT station_id, slot, min(line_no) AS start_line, first(timestamp ORDER BY line_no) AS start_time, CAST(count(*) AS BIGINT) AS n_rows,
+       last(next_line ORDER BY line_no) AS end_line, last(next_time ORDER BY line_no) AS end_time
+FROM n WHERE empty GROUP BY station_id, slot, filled
+"""
+
+
+def flavor_station_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per flavor with its mean score at every station, NULL where it has none.
+
+    Every station lists its score of each flavor (flavors are few), and the
+    lists are regrouped by flavor, so all rows name the same stations.
+    """
+    scores = write_named(station_flavor_scores(spark, data_dir), "flavor_scores")
+    flavors = scores.select(F.collect_set("flavor")).scalar()
+    known = F.map_from_entries(F.collect_list(F.struct("flavor", "mean_score"))).alias("known")
+    cells = scores.groupBy("station_id").agg(known).select("station_id", "known", F.explode(flavors).alias("flavor"))
+    cell = F.struct("station_id", F.try_element_at("known", F.col("flavor")).alias("score"))
+    rows = cells.groupBy("flavor").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    return rows.select("flavor", F.col("cells.station_id").alias("station_ids"), F.col("cells.score").alias("scores"))
+
+
+FLAVOR_STATION_MATRIX_SQL = f"""WITH {SCORES_CTE},
+sf AS (SELECT station_id, flavor, avg(score) AS m FROM scores WHERE score IS NOT NULL AND flavor IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT f.flavor, s.station_id FROM (SELECT DISTINCT flavor FROM sf) f CROSS JOIN (SELECT DISTINCT station_id FROM sf) s)
+SELECT flavor, list(station_id ORDER BY station_id) AS station_ids, list(m ORDER BY station_id) AS scores
+FROM grid LEFT JOIN sf USING (flavor, station_id) GROUP BY flavor
+"""

@@ -41,14 +41,19 @@ def read_folder(
     sep: str = ",",
     schema: StructType | str | None = None,
     file_col: str = "source",
+    strict: bool = False,
 ) -> DataFrame:
     """All files of ``folder`` whose name matches ``pattern``, in one scan.
 
     Each row carries the name of its file (not the full path) in ``file_col``,
-    read from the file metadata column, so no per-file loop is needed.
+    read from the file metadata column, so no per-file loop is needed.  With
+    ``schema`` and ``strict`` a value of the wrong type stops the job.  A quote
+    inside quoted text is doubled.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", pattern)
+    reader = spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", pattern).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    if strict:
+        reader = reader.option("mode", "FAILFAST")
     df = reader.csv(folder)
     return df.withColumn(file_col, F.col("_metadata.file_name"))
 

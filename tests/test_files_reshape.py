@@ -82,6 +82,6 @@ def test_indexed_search_equals_direct_search(spark, sf01):
     got = books.search_index(index, phrases)
     direct = books.phrase_matches(
         books.tokenized_books(spark, sf01).select("book_id", "language", "tokens"), phrases
-    )
+    ).select("book_id", "phrase")
     assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
     assert got.count() > 0

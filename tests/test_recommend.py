@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import recommend
-from quarry.plans.vending import choice_scores
+from quarry.plans.vending import choice_scores, station_flavor_scores
+from quarry.session import fresh_dir
 
 
 def test_fit_beats_global_mean(spark, sf001):
@@ -44,3 +46,25 @@ def test_predict_is_repeatable(spark, sf001):
     assert list(a["draw"]) == list(range(10))
     assert list(a["station_id"]) == list(b["station_id"]) and list(a["flavor"]) == list(b["flavor"])
     assert ((a["predicted"] >= -1) & (a["predicted"] <= 2)).all()
+
+
+def test_loaded_model_predicts_the_same(spark, sf001):
+    path = fresh_dir(spark, "model-test")
+    ratings = choice_scores(spark, sf001)
+    model = recommend.fit(ratings, rank=5, path=path)
+    pairs = spark.createDataFrame([(1, "lime"), (2, "lime"), (1, "unknown"), (-7, "unknown")], "station_id long, flavor string")
+    rows = [sorted(recommend.predict(m, pairs).collect()) for m in (model, recommend.load(spark, path))]
+    assert rows[0] == rows[1] and len(rows[0]) == 4
+    # Nothing is known of the last pair but the mean of all scores.
+    assert rows[0][0]["predicted"] == pytest.approx(ratings.select(F.avg("score")).first()[0])
+
+
+def test_swaps_name_only_untried_flavors(spark, odd):
+    swaps = recommend.station_flavor_swaps(spark, odd).toPandas().set_index("station_id")
+    scores = station_flavor_scores(spark, odd).toPandas()
+    tried = scores.groupby("station_id")["flavor"].agg(set)
+    assert set(swaps.index) == set(tried.index)
+    for station, swap in swaps.iterrows():
+        worst = scores[scores["station_id"] == station].sort_values(["mean_score", "flavor"]).iloc[0]
+        assert (swap["cut_flavor"], swap["cut_score"]) == (worst["flavor"], worst["mean_score"])
+        assert swap["add_flavor"] not in tried[station] and -1 <= swap["add_predicted"] <= 2

@@ -28,7 +28,7 @@ def test_previous_running_fill_dense(spark, seed, width):
     got = previous_row(df, ["k"], "o", ["v", "o"], width)
     got = running_sum(got.withColumn("one", F.lit(1)), ["k"], "o", "one", width, "run")
     got = fill_forward(got, ["k"], "o", "v", width, "ff")
-    got = dense_index(got, ["k"], "o", width, "idx").toPandas().sort_values(["k", "o"]).reset_index(drop=True)
+    got = dense_index(got, ["k", "o"], "idx").toPandas().sort_values(["k", "o"]).reset_index(drop=True)
 
     want = pdf.sort_values(["k", "o"]).reset_index(drop=True)
     g = want.groupby("k", sort=False)

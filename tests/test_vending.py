@@ -15,6 +15,8 @@ CASES = [
     (vending.vend_time_histogram, vending.VEND_TIME_HISTOGRAM_SQL),
     (vending.vend_time_check, vending.VEND_TIME_CHECK_SQL),
     (vending.vend_export_entry_num, vending.VEND_EXPORT_ENTRY_NUM_SQL),
+    (vending.vend_stockouts, vending.VEND_STOCKOUTS_SQL),
+    (vending.flavor_station_matrix, vending.FLAVOR_STATION_MATRIX_SQL),
 ]
 
 
