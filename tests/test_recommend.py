@@ -56,7 +56,8 @@ def test_loaded_model_predicts_the_same(spark, sf001):
     rows = [sorted(recommend.predict(m, pairs).collect()) for m in (model, recommend.load(spark, path))]
     assert rows[0] == rows[1] and len(rows[0]) == 4
     # Nothing is known of the last pair but the mean of all scores.
-    assert rows[0][0]["predicted"] == pytest.approx(ratings.select(F.avg("score")).first()[0])
+    (unknown,) = [r for r in rows[0] if r["station_id"] == -7]
+    assert unknown["predicted"] == pytest.approx(ratings.select(F.avg("score")).first()[0])
 
 
 def test_swaps_name_only_untried_flavors(spark, odd):
