@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import crf
 from quarry.llm.labelled_samples import ids_table
+from quarry.llm.text_batches import limit_batches
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -175,6 +176,7 @@ def with_private_spans(docs: DataFrame, texts: list[str], out: str = "private")
     are sorted by kind, in the order of ``KINDS``, and start.  The field is
     trained on ``texts``.  NULL counts as an empty text: no spans.
     """
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(train(texts))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -196,6 +198,7 @@ def redact(docs: DataFrame, texts: list[str]) -> DataFrame:
     Where spans overlap, the text that any of them covers is replaced once.
     NULL stays NULL; other columns stay as they are.
     """
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(train(texts))
 
     def clean(values: pa.Array) -> pa.Array:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.byte_ngrams import as_bytes, byte_blocks, mean_trigram_weight, trigram_buckets
+from quarry.llm.text_batches import limit_batches
 from quarry.session import write_named
 from quarry.sources.tables import read_table
 
@@ -132,6 +133,7 @@ def with_quality_score(docs: DataFrame, out: str = "junk_score") -> DataFrame:
     texts get the score of a text without features.  Without any document the
     score is 0.5 for whatever comes later.
     """
+    limit_batches(docs.sparkSession)
     vote = F.arrow_udf(lambda texts: pa.array([votes(statistics(t.as_py())) for t in as_bytes(texts)], pa.int32()), "int")
     # Equal texts cast one ballot and one sample, so large groups of copies don't decide alone.
     given = docs.where(F.col(TEXT).isNotNull())

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.byte_ngrams import as_bytes, mean_trigram_weight, trigram_counts
 from quarry.llm.labelled_samples import ids_table, labelled_ids
+from quarry.llm.text_batches import limit_batches
 from quarry.sources.tables import read_table
 
 BITS = 14
@@ -94,6 +95,7 @@ def with_quality_rules(docs: DataFrame, labels: DataFrame, out: str = "rules") -
     of quality 1, of which at most ``TRUSTED_DOCS`` are used; without any, only
     the base rules decide.  NULL and empty texts have no words and fail.
     """
+    limit_batches(docs.sparkSession)
     ids = labelled_ids(labels, "quality", 1, TRUSTED_DOCS)
     weights = log_ratio(*count_trigrams(docs.select("doc_id", "text"), ids_table(docs.sparkSession, dict.fromkeys(ids, 1))))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.llm.byte_ngrams import as_bytes
 from quarry.llm.components import connected_components
+from quarry.llm.text_batches import limit_batches
 from quarry.session import write_named
 from quarry.sources.tables import read_table
 
@@ -53,6 +54,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def with_fingerprints(docs: DataFrame, out: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add the signed 64-bit fingerprint of column ``text`` as ``out``."""
+    limit_batches(docs.sparkSession)
 
     def compute(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), shingle_words) for t in as_bytes(texts)], pa.int64())
