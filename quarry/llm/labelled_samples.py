@@ -1,20 +1,25 @@
-"""Bounded samples of labelled documents for fitting models."""
+"""Labelled documents, and bounded samples of them for fitting models."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def labelled_ids(labels: DataFrame, label: str, value: int, rows: int, where: Column | None = None) -> list[int]:
-    """Up to ``rows`` doc_ids whose ``label`` is ``value``, in a fixed pseudo-random order.
+def all_labelled(labels: DataFrame, label: str, value: int, where: Column | None = None) -> DataFrame:
+    """(doc_id) of all documents whose ``label`` is ``value``, each once.
 
     An id with contradicting labels counts as 1.  NULL ids and labels are ignored.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     if where is not None:
         known = known.where(where)
-    agreed = known.groupBy("doc_id").agg(F.max(label).alias("value")).where(F.col("value") == value)
-    return [r.doc_id for r in agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id").collect()]
+    return known.groupBy("doc_id").agg(F.max(label).alias("value")).where(F.col("value") == value).select("doc_id")
+
+
+def labelled_ids(labels: DataFrame, label: str, value: int, rows: int, where: Column | None = None) -> list[int]:
+    """Up to ``rows`` of the ids of ``all_labelled``, in a fixed pseudo-random order."""
+    agreed = all_labelled(labels, label, value, where)
+    return [r.doc_id for r in agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).collect()]
 
 
 def ids_table(spark, ids: dict[int, int]) -> DataFrame:

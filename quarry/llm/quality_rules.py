@@ -1,8 +1,8 @@
 """Quality rules: plain text statistics, and how much a text resembles trusted writing.
 
 The resemblance is the log-likelihood ratio of a text's hashed byte trigrams
-between two multinomials, one counted over a trusted sample and one over the
-whole corpus, divided by the number of trigrams.  Ordinary text scores near
+between two multinomials, one counted over all trusted documents and one over
+the whole corpus, divided by the number of trigrams.  Ordinary text scores near
 zero; text that trusted documents would hardly contain scores far below.
 """
 
@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.byte_ngrams import as_bytes, mean_trigram_weight, trigram_counts
-from quarry.llm.labelled_samples import ids_table, labelled_ids
+from quarry.llm.labelled_samples import all_labelled
 from quarry.llm.text_batches import limit_batches
+from quarry.session import write_named
 from quarry.sources.tables import read_table
 
 BITS = 14
-# Trusted documents that the target is counted over.
-TRUSTED_DOCS = 10_000
 # Lowest mean log-likelihood ratio of a text that is kept, in nats a trigram.
 MIN_RATIO = -0.25
 MIN_WORDS = 50
@@ -59,8 +58,8 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def count_trigrams(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram counts of the trusted documents and of all documents, summed on the way by every task."""
-    flagged = docs.join(ids, "doc_id", "left").select("text", F.col("label").isNotNull().alias("trusted"))
+    """Trigram counts of the documents in ``ids`` (doc_id, each once) and of all documents, summed on the way by every task."""
+    flagged = docs.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
 
     def count(batches):
         total = np.zeros((2, 1 << BITS), dtype=np.int64)
@@ -92,12 +91,13 @@ def with_quality_rules(docs: DataFrame, labels: DataFrame, out: str = "rules") -
 
     ``docs`` is read twice: once to count the corpus, once to judge every
     document.  ``labels`` (doc_id, quality) names the trusted documents, those
-    of quality 1, of which at most ``TRUSTED_DOCS`` are used; without any, only
-    the base rules decide.  NULL and empty texts have no words and fail.
+    of quality 1, which all count; without any, only the base rules decide.
+    NULL and empty texts have no words and fail.
     """
     limit_batches(docs.sparkSession)
-    ids = labelled_ids(labels, "quality", 1, TRUSTED_DOCS)
-    weights = log_ratio(*count_trigrams(docs.select("doc_id", "text"), ids_table(docs.sparkSession, dict.fromkeys(ids, 1))))
+    # Written first, so that the join is planned by the table's true size: texts only move if the ids are too many to.
+    trusted = write_named(all_labelled(labels, "quality", 1), "trusted-ids")
+    weights = log_ratio(*count_trigrams(docs.select("doc_id", "text"), trusted))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judge(texts: pa.Array) -> pa.Array:

@@ -113,6 +113,13 @@ def test_rules_reject_what_trusted_text_never_looks_like(spark):
     assert empty.count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(10_100).selectExpr("id AS doc_id", "concat('text ', id, ' ', hex(id * 7919)) AS text")
+    judged = quality_rules.with_quality_rules(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    # Where all documents are trusted, both multinomials are the same.
+    assert judged.where("rules.ratio != 0").count() == 0
+
+
 def test_junk_probabilities_find_the_noisy_patterns():
     got = quality_classifier.junk_probabilities({0: 900, 0b11: 60, 0b10: 5, 0b1100: 40})
     assert got[0] < 0.1 and min(got[0b11], got[0b1100]) > 0.9
