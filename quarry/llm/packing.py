@@ -6,8 +6,9 @@ of sequences.  Crossover injects well-filled sequences of one parent into the
 other, drops those that would hold a document twice, and fits the documents
 set free where they leave the least room.
 
-Documents are dealt to groups of bounded size.  Every group is evolved on
-several islands, which send each other their best solutions between epochs.
+Documents are dealt to groups of bounded size that need several sequences each.
+Every group is evolved on several islands, which send each other their best
+solutions between epochs.
 Sequences that stay poorly filled are opened again, and their documents from
 all groups are packed together, until one group holds them all.
 """
@@ -34,7 +35,7 @@ END_OF_DOCUMENT = 2
 GROUP = 4096
 ISLANDS, EPOCHS = 2, 2
 POPULATION, GENERATIONS = 6, 6
-# Sequences of each group that are opened again for the next round.
+# Sequences of each group that are opened again for the next round, at most.
 REOPENED = 4
 
 Bins = list[list[int]]
@@ -184,16 +185,20 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Returns item, sequence_id (the smallest item of the sequence) and offset,
     its place there.  An empty table gives an empty result.
+
+    A group's items fill twice as many sequences as are opened again, on
+    average, so every round settles half of them or more.
     """
     settled, waiting = [], write_named(items.select("item", "length"), "packing-items")
     while True:
-        groups = -(-waiting.count() // GROUP)
-        if not groups:
+        count, total = waiting.agg(F.count("*"), F.sum("length")).first()
+        if not count:
             break
+        groups = max(1, min(-(-count // GROUP), total // (2 * REOPENED * capacity)))
         dealt = waiting.withColumn("grp", F.pmod(F.xxhash64("item"), F.lit(groups)))
         packed = write_named(pack_groups(dealt, capacity), "packed-items")
         if groups > 1:
-            bins = packed.groupBy("grp", "bin").agg(F.first("room").alias("room"))
+            bins = packed.groupBy("grp", "bin").agg(F.first("room").alias("room")).where("room > 0")
             opened = bins.groupBy("grp").agg(F.array_sort(F.collect_list(F.struct(-F.col("room"), "bin"))).alias("b"))
             opened = opened.select("grp", F.explode(F.slice("b", 1, REOPENED)).alias("b")).select("grp", "b.bin")
             waiting = write_named(packed.join(opened, ["grp", "bin"], "left_semi").select("item", "length"), "packing-items")

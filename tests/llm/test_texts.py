@@ -92,6 +92,23 @@ def test_packing_is_close_to_the_least_number(spark):
     assert packed.select("sequence_id").distinct().count() <= -(-sum(sizes) // 1024) + 2
 
 
+@pytest.mark.parametrize("capacity", [1024, 100_000])
+def test_packing_ends_when_a_group_fits_into_few_sequences(spark, monkeypatch, capacity):
+    rounds = []
+    pack_groups = packing.pack_groups
+
+    def counted(*args):
+        rounds.append(args)
+        assert len(rounds) < 10
+        return pack_groups(*args)
+
+    monkeypatch.setattr(packing, "pack_groups", counted)
+    # As many empty texts: each is one token.
+    packed = packing.pack(spark.range(5000).selectExpr("id AS item", "1L AS length"), capacity)
+    assert packed.select("item").distinct().count() == packed.count() == 5000
+    assert packed.select("sequence_id").distinct().count() == -(-5000 // capacity)
+
+
 def test_text_statistics():
     text = "a b c a b c x\nsame line\n \nsame line\n#é"
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
