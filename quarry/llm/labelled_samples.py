@@ -25,3 +25,9 @@ def labelled_ids(labels: DataFrame, label: str, value: int, rows: int, where: Co
 def ids_table(spark, ids: dict[int, int]) -> DataFrame:
     """(doc_id, label) of a bounded sample, small enough to broadcast."""
     return F.broadcast(spark.createDataFrame(list(ids.items()), "doc_id long, label int"))
+
+
+def sampled_texts(docs: DataFrame, ids: dict[int, int]) -> DataFrame:
+    """(label, text) of the documents in ``ids``, one row for each id, however often it is repeated; NULL texts are left out."""
+    picked = docs.select("doc_id", "text").where("text is not null").join(ids_table(docs.sparkSession, ids), "doc_id")
+    return picked.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("label", "text")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import crf
-from quarry.llm.labelled_samples import ids_table
+from quarry.llm.labelled_samples import sampled_texts
 from quarry.llm.text_batches import limit_batches
 from quarry.sources.tables import read_table
 
@@ -165,8 +165,7 @@ def plausible(kind: int, text: str) -> bool:
 def labelled_texts(docs: DataFrame, rows: int = LABELLED_DOCS) -> list[str]:
     """The texts of up to ``rows`` documents, in a fixed pseudo-random order of their ids."""
     ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    table = ids_table(docs.sparkSession, {r.doc_id: 0 for r in ids.collect()})
-    return sorted(r.text for r in docs.where("text is not null").join(table, "doc_id").select("text").collect())
+    return sorted(r.text for r in sampled_texts(docs, {r.doc_id: 0 for r in ids.collect()}).collect())
 
 
 def with_private_spans(docs: DataFrame, texts: list[str], out: str = "private") -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import crf
-from quarry.llm.labelled_samples import ids_table, labelled_ids
+from quarry.llm.labelled_samples import labelled_ids, sampled_texts
 from quarry.sources.tables import read_table
 
 # Training documents of each label.
@@ -136,8 +136,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, where: Column | None = Non
     """
     ids = dict.fromkeys(labelled_ids(labels, "toxic", 0, CLEAN_DOCS, where), 0)
     ids |= dict.fromkeys(labelled_ids(labels, "toxic", 1, TOXIC_DOCS, where), 1)
-    picked = docs.select("doc_id", "text").where("text is not null").join(ids_table(docs.sparkSession, ids), "doc_id")
-    rows = sorted((r.label, r.text) for r in picked.select("label", "text").collect())
+    rows = sorted((r.label, r.text) for r in sampled_texts(docs, ids).collect())
     toxic, clean = ([t for label, t in rows if label == want] for want in (1, 0))
     scores = docs.sparkSession.sparkContext.broadcast(_WordScores(train(toxic, clean)) if toxic else None)
 

@@ -244,6 +244,11 @@ def test_patterns_by_their_definition():
         assert private_data.base_spans(text) == plain_spans(text), text
 
 
+def test_a_repeated_id_gives_one_training_text(spark):
+    docs = spark.range(50).selectExpr("id div 49 AS doc_id", "concat('text ', id) AS text")
+    assert private_data.labelled_texts(docs) == ["text 0", "text 49"]
+
+
 def test_field_adds_what_a_pattern_misses(spark):
     # The greedy phone pattern swallows the card number here and fails; all numbers are made up.
     known = [f"call +1 ({i}) 555-{i}9 or mail ab.{i}@mail.example.com about 4111111111111111 on {i}" for i in range(200, 400)]
