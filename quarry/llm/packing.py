@@ -75,7 +75,8 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = TOKENIZER
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
     schema = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
-    return docs.select("doc_id", F.arrow_udf(cut, schema)("text").alias("pieces")).selectExpr("doc_id", "inline(pieces)")
+    # Every document has a piece.  "inline" would make Spark test for that first, by cutting the document twice.
+    return docs.select("doc_id", F.arrow_udf(cut, schema)("text").alias("pieces")).selectExpr("doc_id", "inline_outer(pieces)")
 
 
 def best_fit(items: list[int], sizes: list[int], bins: Bins, capacity: int) -> Bins:
