@@ -21,6 +21,10 @@ from quarry.session import write_named
 from quarry.sources.tables import read_table
 
 BITS = 14
+# Slots that trusted ids are dealt to: a bound for what is sent to every task, whatever the number of ids.
+SLOTS = 1 << 20
+# Partial sums of the corpus counts that Spark's driver adds up.
+LAST_SUMS = 16
 # Lowest mean log-likelihood ratio of a text that is kept, in nats a trigram.
 MIN_RATIO = -0.25
 MIN_WORDS = 50
@@ -57,25 +61,42 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), chars, len(text) - len(text.translate(None, SYMBOLS)), repeated_lines(text), repeated_words(words)
 
 
-def count_trigrams(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram counts of the documents in ``ids`` (doc_id, each once) and of all documents, summed on the way by every task."""
-    flagged = docs.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+def documents_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (doc_id, each once).
+
+    Ids share a fixed number of slots.  The slots in use are sent to every task
+    and hold back all documents of other slots, whose texts so never move; only
+    the rest is joined with the ids themselves.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    used = F.broadcast(ids.select(slot).distinct())
+    likely = docs.select("*", slot).join(used, "slot", "left_semi").select(docs.columns)
+    return likely.join(ids.hint("merge"), "doc_id", "left_semi")
+
+
+def count_trigrams(docs: DataFrame) -> np.ndarray:
+    """Trigram counts of all ``docs`` by bucket.
+
+    Each task sums its texts into one row that holds all buckets; a fixed number
+    of tasks add these rows up, and the last few sums come to Spark's driver.
+    """
+    row = lambda total: pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     def count(batches):
-        total = np.zeros((2, 1 << BITS), dtype=np.int64)
+        total = np.zeros(1 << BITS, dtype=np.int64)
+        for batch in batches:
+            total += trigram_counts(batch.column("text"), BITS)
+        yield row(total)
+
+    def add(batches):
+        total = np.zeros(1 << BITS, dtype=np.int64)
         for batch in batches:
-            texts, trusted = batch.column("text"), batch.column("trusted")
-            total[1] += trigram_counts(texts, BITS)
-            total[0] += trigram_counts(texts.filter(trusted), BITS)
-        used = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])], ["bucket", "trusted", "raw"])
+            for counts in batch.column("counts").to_pylist():
+                total += np.frombuffer(counts, np.int64)
+        yield row(total)
 
-    parts = flagged.mapInArrow(count, "bucket long, trusted long, raw long")
-    rows = parts.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).collect()
-    counts = np.zeros((2, 1 << BITS))
-    for r in rows:
-        counts[:, r.bucket] = r.trusted, r.raw
-    return counts[0], counts[1]
+    sums = docs.select("text").mapInArrow(count, "counts binary").repartition(LAST_SUMS).mapInArrow(add, "counts binary")
+    return sum((np.frombuffer(r.counts, np.int64) for r in sums.collect()), np.zeros(1 << BITS))
 
 
 def log_ratio(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
@@ -89,15 +110,15 @@ def log_ratio(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
 def with_quality_rules(docs: DataFrame, labels: DataFrame, out: str = "rules") -> DataFrame:
     """Add ``out``, a struct of the text statistics, base_failed, ratio and kept, for column ``text``.
 
-    ``docs`` is read twice: once to count the corpus, once to judge every
-    document.  ``labels`` (doc_id, quality) names the trusted documents, those
+    ``docs`` is read three times: to count the corpus, to count its trusted
+    part, and to judge every document.  ``labels`` (doc_id, quality) names the trusted documents, those
     of quality 1, which all count; without any, only the base rules decide.
     NULL and empty texts have no words and fail.
     """
     limit_batches(docs.sparkSession)
-    # Written first, so that the join is planned by the table's true size: texts only move if the ids are too many to.
     trusted = write_named(all_labelled(labels, "quality", 1), "trusted-ids")
-    weights = log_ratio(*count_trigrams(docs.select("doc_id", "text"), trusted))
+    texts = docs.select("doc_id", "text")
+    weights = log_ratio(count_trigrams(documents_in(texts, trusted)), count_trigrams(texts))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judge(texts: pa.Array) -> pa.Array:
