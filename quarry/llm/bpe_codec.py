@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ NO_RANK = np.int32(2**31 - 1)
 # Words whose trees are built together, in leaves, and words that a worker remembers.
 LEAVES = 1 << 20
 CACHED_WORDS = 500_000
+# Words merged one by one rather than together: numpy's cost for each step only pays for more of them.
+FEW_WORDS = 16
 # Separators that are white space for Python but not for the tokenizer's patterns.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -46,6 +48,11 @@ class MergeTable:
         self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """Ranks by key, for single lookups."""
+        return dict(zip(self.keys.tolist(), self.ranks.tolist()))
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of symbol pairs; ``NO_RANK`` where they never merge or one is missing (-1)."""
         if not len(self.keys):
@@ -72,7 +79,8 @@ def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) ->
         for rows in (chosen[i : i + step] for i in range(0, len(chosen), step)):
             n = lengths[rows]
             places = np.repeat(ends[rows] - np.cumsum(n), n) + np.arange(n.sum())
-            parts.append(_merge_rows(symbols[places], n, width, table))
+            merge = _merge_each if len(rows) < FEW_WORDS else _merge_rows
+            parts.append(merge(symbols[places], n, width, table))
             members.append(rows)
     if not parts:
         return symbols, lengths
@@ -83,6 +91,48 @@ def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) ->
     return flat[places], sizes
 
 
+def _merge_each(flat: np.ndarray, lengths: np.ndarray, width: int, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_merge_rows``, with a tree in a plain list for one word after the other."""
+    rank_of, none, merged = table.rank_of, int(NO_RANK), table.merged.tolist()
+    out, sizes = [], []
+    for word in np.split(flat, np.cumsum(lengths)[:-1]):
+        symbols, n = word.tolist(), len(word)
+        before, following = list(range(-1, n - 1)), list(range(1, n + 1))
+        tree = [none] * (2 * width)
+        tree[width : width + n - 1] = [rank_of.get(a << 32 | b, none) for a, b in zip(symbols, symbols[1:])]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while (lowest := tree[1]) != none:
+            node = 1
+            while node < width:
+                node *= 2
+                if tree[node] != lowest:
+                    node += 1
+            at = node - width
+            gone = following[at]
+            after = following[at] = following[gone]
+            symbols[at], symbols[gone] = merged[lowest], -1
+            changed = [(gone, none), (at, none)]
+            if after < n:
+                before[after] = at
+                changed[1] = at, rank_of.get(symbols[at] << 32 | symbols[after], none)
+            if (left := before[at]) >= 0:
+                changed.append((left, rank_of.get(symbols[left] << 32 | symbols[at], none)))
+            for leaf, rank in changed:
+                node = width + leaf
+                tree[node] = rank
+                while node > 1:
+                    node //= 2
+                    low = min(tree[2 * node], tree[2 * node + 1])
+                    if tree[node] == low:
+                        break
+                    tree[node] = low
+        kept = [s for s in symbols if s >= 0]
+        out += kept
+        sizes.append(len(kept))
+    return np.array(out, dtype=np.int64), np.array(sizes, dtype=np.int64)
+
+
 def _merge_rows(flat: np.ndarray, lengths: np.ndarray, width: int, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
     n = len(lengths)
     # A last column of -1 stands for "no neighbour" on either side.

@@ -7,6 +7,7 @@ the others, keeping their counts in a cache of the worker.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import pyarrow as pa
@@ -17,13 +18,13 @@ from quarry.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 LIMIT = 512
-# Texts that the table of frequent words is drawn from, and its size.  They only
-# decide which words are looked up and which are encoded, never a count.
-SAMPLE_TEXTS = 2_000
-FREQUENT_WORDS = 50_000
-# Words that a worker remembers before it starts afresh.
+# Size of the table of frequent words, and how many each task proposes for it.  They
+# only decide which words are looked up and which are encoded, never a count.
+FREQUENT_WORDS, PROPOSED_WORDS = 50_000, 5_000
+# Words that a worker remembers, or counts, before it starts afresh.
 CACHED_WORDS = 400_000
 
+# Token counts of words by the tokenizer file's checksum.
 _seen: dict[str, dict[str, int | None]] = {}
 
 
@@ -32,12 +33,22 @@ def word_length(encoder, word: str) -> int | None:
     return None if joins_space(word) else len(encoder.piece(" " + word))
 
 
-def frequent_word_lengths(docs: DataFrame, encoder) -> dict[str, int]:
-    """Token counts of the most frequent words in the first ``SAMPLE_TEXTS`` texts that Spark comes by."""
-    words = Counter()
-    for row in docs.select("text").limit(SAMPLE_TEXTS).collect():
-        words.update(spaced_words(row.text or "")[1:])
-    return {w: word_length(encoder, w) for w, n in words.most_common(FREQUENT_WORDS) if n > 1 and not joins_space(w)}
+def frequent_words(docs: DataFrame) -> list[str]:
+    """The most frequent words of all texts, by the counts of each task's own most frequent ones."""
+
+    def count(batches):
+        words = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words.update(spaced_words(text or "")[1:])
+                if len(words) > CACHED_WORDS:
+                    words = Counter(dict(words.most_common(CACHED_WORDS // 2)))
+        top = [(w, n) for w, n in words.most_common(PROPOSED_WORDS) if n > 1 and not joins_space(w)]
+        yield pa.RecordBatch.from_pylist([{"word": w, "n": n} for w, n in top], pa.schema([("word", pa.string()), ("n", pa.int64())]))
+
+    parts = docs.select("text").mapInArrow(count, "word string, n long")
+    best = parts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    return [r.word for r in best.collect()]
 
 
 def with_token_counts(docs: DataFrame, out: str = "n_tokens", tokenizer: str = TOKENIZER, folder: str | None = None) -> DataFrame:
@@ -45,15 +56,17 @@ def with_token_counts(docs: DataFrame, out: str = "n_tokens", tokenizer: str = T
 
     Whole texts are counted, without added special tokens; the string of a
     special token inside a text counts as that token.  NULL and empty texts
-    have none.  An existing column named ``out`` is replaced.
+    have none.  ``docs`` is read twice: once to find frequent words.  An existing column named ``out`` is replaced.
     """
     spark = docs.sparkSession
     source = send_tokenizer(spark, tokenizer, folder)
-    frequent = spark.sparkContext.broadcast(frequent_word_lengths(docs, byte_level_encoder(source.value)))
+    encoder = byte_level_encoder(source.value)
+    frequent = spark.sparkContext.broadcast({w: word_length(encoder, w) for w in frequent_words(docs)})
+    version = hashlib.sha256(source.value.encode()).hexdigest()
 
     def count(texts: pa.Array) -> pa.Array:
         encoder, table = byte_level_encoder(source.value), frequent.value
-        seen = _seen.setdefault(tokenizer, {})
+        seen = _seen.setdefault(version, {})
         out = []
         for text in texts.to_pylist():
             if not text:

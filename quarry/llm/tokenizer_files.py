@@ -59,9 +59,10 @@ class ByteLevelEncoder:
         plain = spec["normalizer"] is None and spec["pre_tokenizer"] == {
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True
         }
+        byte_of, special = byte_characters(), set(self.special)
         self.fast = None
-        if plain and merged == sorted(merged):
-            byte_of, special = byte_characters(), set(self.special)
+        # The faster encoder merges by the order of ids, and into every token of the vocabulary.
+        if plain and merged == sorted(i for t, i in vocab.items() if len(t) > 1 and t not in special):
             ranks = {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if t not in special}
             self.fast = Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 

@@ -24,8 +24,8 @@ from quarry.sources.tables import read_table
 
 # Training documents of each label.
 TOXIC_DOCS, CLEAN_DOCS = 1_500, 4_000
-# Words of a training window; windows spread over each document, and at most as many around toxic words.
-WINDOW, WINDOWS = 12, 4
+# Words of a training window, and windows spread over each document beside those around telling words.
+WINDOW, SPREAD = 12, 4
 # Texts scored together, in words, and words whose scores a worker remembers.
 BATCH_WORDS = 2_000_000
 CACHED_WORDS = 500_000
@@ -77,21 +77,34 @@ def toxic_words(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
     return chosen
 
 
+def training_windows(words: list[str], telling: set[str]) -> list[int]:
+    """Starts of the windows that a document teaches: around every word with a feature in ``telling``, and some others."""
+    starts, end = [], 0
+    for i, word in enumerate(words):
+        if i >= end and not telling.isdisjoint(word_features(word)[1:]):
+            starts.append(max(end, i - WINDOW // 2))
+            end = starts[-1] + WINDOW
+    step = max(1, len(words) // SPREAD)
+    return sorted({*starts, *range(0, min(len(words), SPREAD * step), step)})
+
+
 def train(toxic: list[str], clean: list[str]) -> crf.ChainModel:
-    """Fit the field on whole texts of toxic and of clean documents."""
+    """Fit the field on toxic and clean documents.
+
+    Every toxic word of a text counts, and so does every other word that
+    begins like one: these are what the field has to tell apart.
+    """
     toxic, clean = (without_copies([t.split() for t in texts]) for texts in (toxic, clean))
     found = toxic_words(toxic, clean)
+    telling = {f for w in found for f in word_features(w)[1:]}
     tokens, states, lengths = [], [], []
     for words, is_toxic in [(w, True) for w in toxic] + [(w, False) for w in clean]:
         marks = [is_toxic and normal(w) in found for w in words]
-        starts = {max(0, i - WINDOW // 2) for i in [i for i, m in enumerate(marks) if m][:WINDOWS]}
-        starts |= {i * max(1, len(words) // WINDOWS) for i in range(WINDOWS)}
-        for start in sorted(starts):
+        for start in training_windows(words, telling):
             part = words[start : start + WINDOW]
-            if part:
-                tokens += map(word_features, part)
-                states += marks[start : start + WINDOW]
-                lengths.append(len(part))
+            tokens += map(word_features, part)
+            states += marks[start : start + WINDOW]
+            lengths.append(len(part))
     return crf.fit(tokens, np.array(states, dtype=np.int64), np.array(lengths, dtype=np.int64), 2, rounds=60)
 
 

@@ -1,9 +1,11 @@
 """Operators on texts, against the libraries and plain rules they must agree with."""
 
 import hashlib
+import json
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm import bpe_codec, packing, private_data, quality_classifier, quality_rules, simhash_dedup, token_counts, toxicity
 from quarry.llm.components import connected_components
+from quarry.llm.text_batches import limit_batches
 
 # Texts made up to be awkward: white space of all kinds, control characters, special tokens, long words.
 ODD_TEXTS = [
@@ -39,6 +42,31 @@ def test_token_counts_equal_the_library(odd_docs):
         assert r.n_tokens == len(tokenizer.encode(r.text or "", add_special_tokens=False).ids), r.text
 
 
+def test_token_counts_with_two_tokenizers_of_one_name(spark, tmp_path):
+    docs = spark.createDataFrame([("one unfamiliar wordlikething",)], "text string")
+    spec = json.loads(library(token_counts.TOKENIZER).to_str())
+    spec["model"]["merges"] = []
+    (tmp_path / token_counts.TOKENIZER).write_text(json.dumps(spec))
+    first = token_counts.with_token_counts(docs).first().n_tokens
+    assert token_counts.with_token_counts(docs, folder=str(tmp_path)).first().n_tokens == 28
+    assert token_counts.with_token_counts(docs).first().n_tokens == first < 28
+
+
+def test_frequent_words_come_from_all_texts(spark):
+    docs = spark.range(0, 400, 1, 8).selectExpr("concat('start w', id div 100, ' w', id div 100, ' common') AS text")
+    assert token_counts.frequent_words(docs) == ["common", "w0", "w1", "w2", "w3"]
+
+
+def test_batch_limits_read_any_size(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    for given, want in [("64m", "8388608"), ("1k", "1k"), ("4194304", "4194304")]:
+        spark.conf.set(name, given)
+        limit_batches(spark)
+        assert spark.conf.get(name) == want
+    spark.conf.set(name, before)
+
+
 def test_codec_equals_the_library(odd_docs):
     tokenizer = library(bpe_codec.TOKENIZER)
     for r in bpe_codec.with_round_trip(odd_docs).collect():
@@ -48,7 +76,21 @@ def test_codec_equals_the_library(odd_docs):
         assert tuple(r.codec) == want, r.text
 
 
-def test_segment_tree_merges_like_repeated_scans():
+def test_very_long_words_encode_quickly():
+    dice = random.Random(4)
+    word = "".join(dice.choices("etaoinshrdlu", k=80_000))
+    source = library(bpe_codec.TOKENIZER).to_str()
+    codec = bpe_codec.Codec(source)
+    codec.table.rank_of
+    began = time.monotonic()
+    codec.learn([word])
+    assert time.monotonic() - began < 5
+    assert codec.ids[word] == np.array(library(bpe_codec.TOKENIZER).encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@pytest.mark.parametrize("few", [0, 16, 1000])
+def test_segment_tree_merges_like_repeated_scans(monkeypatch, few):
+    monkeypatch.setattr(bpe_codec, "FEW_WORDS", few)
     merges = [["a", "b"], ["b", "b"], ["ab", "a"], ["bb", "a"], ["a", "a"]]
     vocab = {t: i for i, t in enumerate(["a", "b", "ab", "bb", "aba", "bba", "aa"])}
     rank = {tuple(m): i for i, m in enumerate(merges)}
@@ -64,6 +106,11 @@ def test_segment_tree_merges_like_repeated_scans():
         assert got[start:end].tolist() == [vocab[t] for t in word]
 
 
+def test_packing_cuts_every_document_once(odd_docs):
+    plan = packing.pieces(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("ArrowEvalPython", plan)) == 1
+
+
 def test_packing_keeps_every_token_once(odd_docs):
     tokenizer = library(packing.TOKENIZER)
     pieces = packing.pack_documents(odd_docs, capacity=64).collect()
@@ -130,6 +177,17 @@ def test_rules_reject_what_trusted_text_never_looks_like(spark):
     assert empty.count() == 0
 
 
+@pytest.mark.parametrize("slots", [1, 7, 1 << 20])
+def test_trusted_documents_are_joined_exactly(spark, monkeypatch, slots):
+    monkeypatch.setattr(quality_rules, "SLOTS", slots)
+    rows = [(i % 90, f"text {i % 7}") for i in range(200)] + [(None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in range(0, 300, 3)], "doc_id long")
+    found = quality_rules.documents_in(docs, ids)
+    assert sorted(map(tuple, found.collect())) == sorted(r for r in rows if r[0] is not None and r[0] % 3 == 0)
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(10_100).selectExpr("id AS doc_id", "concat('text ', id, ' ', hex(id * 7919)) AS text")
     judged = quality_rules.with_quality_rules(docs, docs.selectExpr("doc_id", "1 AS quality"))
@@ -224,6 +282,17 @@ PATTERNS = [
 ]
 
 
+def test_toxic_words_late_in_a_text_are_learnt():
+    # Made-up words stand for toxic ones: one early in each text, another one after hundreds of plain words.
+    dice = random.Random(6)
+    plain = lambda n: dice.choices([f"{a}{b}en" for a in "bdfgkl" for b in "aeiou"], k=n)
+    toxic = [" ".join([*plain(3), *["grobian"] * 6, *plain(300), "schurke", *plain(5)]) for _ in range(60)]
+    clean = [" ".join(plain(200)) for _ in range(200)]
+    scores = toxicity._WordScores(toxicity.train(toxic, clean))
+    found, spans = toxicity.score_texts(["baden schurke baden", "baden daben"], scores)
+    assert found[0] > 0.5 > found[1] and spans[0] == [(6, 13)]
+
+
 def plain_spans(text):
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     fits = [
