@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,7 +62,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Given the columns, since a partitioned table without rows has no file to read them from.
+    stored = [f for f in df.schema if f.name not in (partition_by or [])]
+    parts = [f for f in df.schema if f.name in (partition_by or [])]
+    return df.sparkSession.read.schema(StructType(stored + parts)).parquet(path)
 
 
 def write_named(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
