@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.ipv4 import cidr_address, cidr_length, ipv4_to_long, prefix_of
 from quarry.operators.calendar import zero_fill_days, zero_fill_minutes
+from quarry.operators.keyed_store import KeyedStore
 from quarry.operators.ranking import top_k, top_k_per_group
 from quarry.operators.sequence import previous_row, running_sum
 from quarry.session import fresh_dir, write_named, write_table
@@ -514,6 +515,42 @@ def packet_owner_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.join(keys, "owner_uuid").select("srcstr", "owner_uuid", "owner", "n_packets")
 
 
+def load_months(store: KeyedStore, rows: DataFrame) -> list[str]:
+    """Append the packets of every month that ``store`` lacks, earliest first; returns those months.
+
+    ``rows`` has a column month, by which its files should be partitioned.
+    """
+    months = [str(r.month) for r in rows.select("month").distinct().orderBy("month").collect()]
+    return [m for m in months if store.append(m, rows.where(F.col("month") == F.lit(m).cast("date")))]
+
+
+def packet_monthly_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the capture month by month into a growing store, and sum it up by source.
+
+    Every source address has one surrogate key for good, from the month on in
+    which it first occurs.
+    """
+    dated = packets(spark, data_dir).withColumn("month", F.trunc("datetime", "month"))
+    staged = write_named(dated, "packet_months", partition_by=["month"])
+    store = KeyedStore(spark, fresh_dir(spark, "packet_store"), "srcstr", "source_uuid")
+    load_months(store, staged)
+    if (rows := store.rows()) is None:
+        return spark.createDataFrame([], "srcstr string, source_uuid string, first_month date, n_months bigint, n_packets bigint")
+    monthly = rows.where("source_uuid IS NOT NULL").groupBy("source_uuid", "month").agg(F.count("*").alias("n"))
+    totals = monthly.groupBy("source_uuid").agg(
+        F.min("month").alias("first_month"), F.count("*").alias("n_months"), F.sum("n").alias("n_packets")
+    )
+    return store.keys().join(totals, "source_uuid").select("srcstr", "source_uuid", "first_month", "n_months", "n_packets")
+
+
+# The random keys left out.
+PACKET_MONTHLY_STORE_SQL = f"""WITH {PACKETS_CTE}
+SELECT srcstr, CAST(min(date_trunc('month', datetime)) AS DATE) AS first_month,
+       count(DISTINCT date_trunc('month', datetime)) AS n_months, count(*) AS n_packets
+FROM packets WHERE srcstr IS NOT NULL GROUP BY srcstr
+"""
+
+
 def packet_port_scan_sources(spark: SparkSession, data_dir: str, minutes: int = 60, min_ports: int = 10) -> DataFrame:
     """Sources that touch at least ``min_ports`` distinct destination ports within ``minutes``.
 
