@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from quarry.functions.ipv4 import cidr_address, cidr_length, ipv4_to_long, prefix_of
 from quarry.operators.calendar import zero_fill_days, zero_fill_minutes
 from quarry.operators.keyed_store import KeyedStore
-from quarry.operators.ranking import top_k, top_k_per_group
+from quarry.operators.ranking import top_k, top_k_frequent, top_k_per_group
 from quarry.operators.sequence import previous_row, running_sum
 from quarry.session import fresh_dir, write_named, write_table
 from quarry.sources.packets import parse_capture_lines, split_tagged, tag_capture_lines
@@ -111,23 +111,14 @@ SELECT 'tcp_udp_by_ports', CAST(g2 AS BIGINT), CAST(s2 AS BIGINT), g2 = s2 FROM
 
 def packet_top_combos(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent (proto, type) and (proto, spt, dpt) groups."""
-    # One pass over the packets; both families are re-aggregated from this small table.
-    combos = write_named(
-        packets(spark, data_dir).groupBy("proto", "type", "spt", "dpt").agg(F.count(F.lit(1)).alias("c")), "packet_combos"
-    )
-    by_type = combos.where(F.col("proto").isNotNull() & F.col("type").isNotNull()).groupBy("proto", "type").agg(
-        F.sum("c").alias("n")
-    )
-    by_type = top_k(by_type, k, [F.col("n").desc(), F.col("proto"), F.col("type")]).select(
-        F.lit("proto_type").alias("family"), "rank", "proto", "type",
-        F.lit(None).cast("string").alias("spt"), F.lit(None).cast("string").alias("dpt"), "n",
-    )
-    ports = combos.where(F.col("proto").isNotNull() & F.col("spt").isNotNull() & F.col("dpt").isNotNull())
-    by_ports = ports.groupBy("proto", "spt", "dpt").agg(F.sum("c").alias("n"))
-    by_ports = top_k(by_ports, k, [F.col("n").desc(), F.col("proto"), F.col("spt"), F.col("dpt")]).select(
-        F.lit("proto_ports").alias("family"), "rank", "proto", F.lit(None).cast("string").alias("type"), "spt", "dpt", "n"
-    )
-    return by_type.unionByName(by_ports).withColumn("n", F.col("n").cast("bigint"))
+    # Parsed once; these few columns are read again for each family.
+    fields = write_named(packets(spark, data_dir).select("proto", "type", "spt", "dpt"), "packet_fields").where("proto IS NOT NULL")
+    none = F.lit(None).cast("string")
+    by_type = top_k_frequent(fields.where("type IS NOT NULL"), ["proto", "type"], k)
+    by_ports = top_k_frequent(fields.where("spt IS NOT NULL AND dpt IS NOT NULL"), ["proto", "spt", "dpt"], k)
+    by_type = by_type.withColumns({"family": F.lit("proto_type"), "spt": none, "dpt": none})
+    by_ports = by_ports.withColumns({"family": F.lit("proto_ports"), "type": none})
+    return by_type.unionByName(by_ports).select("family", "rank", "proto", "type", "spt", "dpt", "n")
 
 
 PACKET_TOP_COMBOS_SQL = f"""WITH {PACKETS_CTE},
@@ -466,17 +457,13 @@ def packet_distinct_sources_approx(spark: SparkSession, data_dir: str, rsd: floa
 def packet_spike_ports(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Port breakdown of the ``k`` sources with the busiest single minute."""
     p = packets(spark, data_dir).where(F.col("srcstr").isNotNull())
-    # One pass over the packets to (source, minute, ports) counts; peaks and the
-    # port breakdown are both aggregated from it.
-    cells = write_named(
-        p.groupBy("srcstr", F.date_trunc("minute", "datetime").alias("m"), "spt", "dpt").agg(F.count(F.lit(1)).alias("c")),
-        "packet_source_cells",
-    )
-    per_minute = cells.groupBy("srcstr", "m").agg(F.sum("c").alias("c"))
+    # Parsed once.  Ports are only grouped for the top sources: with random ones there are nearly as many groups as packets.
+    fields = write_named(p.select("srcstr", F.date_trunc("minute", "datetime").alias("m"), "spt", "dpt"), "packet_source_minutes")
+    per_minute = fields.groupBy("srcstr", "m").agg(F.count(F.lit(1)).alias("c"))
     peaks = per_minute.groupBy("srcstr").agg(F.max("c").alias("peak"))
     top = top_k(peaks, k, [F.col("peak").desc(), F.col("srcstr")]).select("srcstr", "peak")
-    rows = cells.join(F.broadcast(top), "srcstr")
-    return rows.groupBy("srcstr", "peak", "spt", "dpt").agg(F.sum("c").cast("bigint").alias("n")).select(
+    rows = fields.join(F.broadcast(top), "srcstr")
+    return rows.groupBy("srcstr", "peak", "spt", "dpt").agg(F.count(F.lit(1)).alias("n")).select(
         "srcstr", F.col("peak").cast("bigint"), "spt", "dpt", "n"
     )
 
