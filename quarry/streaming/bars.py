@@ -1,59 +1,32 @@
-"""Streaming load of price-bar files as their names appear in the landing listing."""
+"""Streaming load of price-bar files as they appear in their landing folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from quarry.session import fresh_dir
-from quarry.sources.bars import VALUE_COLUMNS, bar_time, is_data_file, market_of
-from quarry.sources.tables import read_table
-from quarry.streaming.common import run_to_end, table_stream
-
-LISTING_SCHEMA = "file_name string, arrived_at timestamp_ntz, size_bytes long"
+from quarry.plans.bars import BAR_FILE_SCHEMA
+from quarry.sources.bars import DATA_SUFFIX, VALUE_COLUMNS, bar_time, market_of
 
 
 def start_bar_stream(
-    spark: SparkSession, landing: str, listing_name: str, rows: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None
-):
-    """Start appending the rows of every newly listed ``.csv`` file to a Parquet sink.
-
-    The listing is a streaming file source; each listed data file is joined
-    to its rows (a stream-static join).  Spark's file sink commits every
-    micro-batch in its own log, so with the checkpoint a restart neither
-    loses nor repeats a row.  No key check is made across files.
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Append the lines of every new ``.csv`` file of ``landing`` to the Parquet table ``sink``, then stop.
+
+    A batch reads new files only, whenever they arrive and whatever day they
+    are for.  The checkpoint keeps which files are done and the sink which
+    batches are complete, so a restart neither loses nor repeats a line.  Other
+    files, such as partial uploads, are left alone.  A number that can't be
+    read fails the stream; a line without a readable time has a NULL
+    date_time.  No key check is made across files.
     """
-    listing = table_stream(spark, landing, listing_name, LISTING_SCHEMA, files_per_batch)
-    names = listing.where(is_data_file(F.col("file_name"))).select("file_name")
-    joined = names.join(rows, "file_name")
-    out = joined.select(
-        market_of(F.col("file_name")).alias("market"),
-        bar_time(F.col("file_name"), F.col("time_text")).alias("date_time"),
-        *VALUE_COLUMNS,
-        F.col("file_name").alias("source"),
-        "line_no",
+    reader = spark.readStream.schema(BAR_FILE_SCHEMA).option("header", True).option("escape", '"').option("mode", "FAILFAST")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.option("pathGlobFilter", f"*{DATA_SUFFIX}").csv(landing)
+    name = F.col("_metadata.file_name")
+    bars = lines.select(
+        market_of(name).alias("market"), bar_time(name, F.col("time_text")).alias("date_time"), *VALUE_COLUMNS, name.alias("source"), "line_no"
     )
-    return (
-        out.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def bar_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landing listing of ``data_dir`` to its end and return the appended bars."""
-    rows = read_table(spark, data_dir, "bar_rows")
-    base = fresh_dir(spark, "bar_stream")
-    run_to_end(start_bar_stream(spark, data_dir, "bar_files", rows, f"{base}/bars", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/bars")
-
-
-BAR_INGEST_STREAM_SQL = r"""
-SELECT split_part(r.file_name, '-', 1) AS market,
-       CASE WHEN regexp_matches(time_text, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$') THEN
-         try_strptime(regexp_extract(r.file_name, '^[^-]*-(.*)\.csv$', 1) || ' ' || time_text, '%Y-%m-%d %H:%M:%S') END AS date_time,
-       open, high, low, close, volume_btc, volume_currency, weighted_price, r.file_name AS source, line_no
-FROM bar_rows r JOIN bar_files f ON r.file_name = f.file_name WHERE suffix(f.file_name, '.csv')
-"""
+    return bars.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)

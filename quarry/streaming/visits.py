@@ -1,57 +1,78 @@
 """Streaming visit sessions that stay exact when entries arrive out of order.
 
-An entry that arrives late can change which neighbours the ten-second rule
-drops and can merge two sessions, so a user's sessions are only final once
-all of the user's entries are known.  Each micro-batch therefore appends its
-entries to a durable entry table and recomputes the sessions of the users it
-touched, from all of their stored entries, with the same batch plan as the
-batch job.  The session table keeps, per user, the rows of the latest batch
-that touched the user.
+Entries within ten seconds of a user's previous entry are dropped, so all that
+matters of a burst of entries is its first entry and the time of its last one.
+A late entry may start, prolong or join bursts, and any order of arrival leads
+to the same bursts.  They are the state that the stream keeps for each user and
+day: at most one burst every ten seconds, however many entries there are.  A
+batch reads its own entries and the state of the days that they fall on, and
+writes these days anew.  Sessions are put together from the latest days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Iterable, Iterator
 
-from quarry.plans.visits import per_user_kept, sessions_of
-from quarry.session import fresh_dir
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from quarry.plans.visits import TEN_SECONDS_US, VISIT_SESSIONS_SQL, sessions_of
+from quarry.session import fresh_dir, write_named
 from quarry.streaming.common import read_attempts, run_to_end, table_stream, write_attempt
 
 LOG_SCHEMA = "user_id long, visit_time timestamp, medium string"
-ENTRY_SCHEMA = "user_id long, visit_time timestamp, medium string, pos long"
-SESSION_SCHEMA = (
-    "user_id long, session_no int, session_start timestamp, session_end timestamp, "
-    "n_entries long, first_medium string, last_medium string"
-)
+BURSTS = "starts array<long>, ends array<long>, mediums array<string>"
+DAY_SCHEMA = f"user_id long, day long, {BURSTS}"
+
 
+def join_bursts(starts: list[int], ends: list[int], mediums: list[str | None]) -> tuple[list, list, list]:
+    """Bursts in order, those within ten seconds of each other joined.  Of first entries at one time, the lower medium counts, NULL first."""
+    joined: list[list] = []
+    for start, end, medium in sorted(zip(starts, ends, mediums), key=lambda b: (b[0], b[2] is not None, b[2] or "")):
+        if joined and start - joined[-1][1] <= TEN_SECONDS_US:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end, medium])
+    return tuple(map(list, zip(*joined)))
 
-def _process(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
-    entries = batch.withColumn("pos", F.monotonically_increasing_id())
-    write_attempt(entries, f"{out}/entries", batch_id)
-    stored = read_attempts(spark, f"{out}/entries", ENTRY_SCHEMA).where(F.col("batch_id") <= batch_id)
-    touched = stored.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-    history = stored.join(touched, "user_id", "left_semi").withColumn("_row", F.struct("batch_id", "attempt", "pos"))
-    sessions = sessions_of(per_user_kept(history))
-    write_attempt(sessions, f"{out}/sessions", batch_id)
 
+def update_day(key: tuple[int, int], entries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new entries (t in microseconds, medium) to the bursts of one user and day."""
+    bursts = tuple(map(list, state.get)) if state.exists else ([], [], [])
+    for part in entries:
+        times, mediums = part["t"].tolist(), [m if isinstance(m, str) else None for m in part["medium"]]
+        bursts = join_bursts(bursts[0] + times, bursts[1] + times, bursts[2] + mediums)
+    state.update(bursts)
+    yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], **{c: [b] for c, b in zip(("starts", "ends", "mediums"), bursts)}})
 
-def start_visit_sessions(spark: SparkSession, landing: str, name: str, out: str, files_per_batch: int | None = None):
+
+def start_visit_sessions(spark: SparkSession, landing: str, name: str, out: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Bring the days under ``out`` up to date with all files of table ``name`` in ``landing``, then stop."""
     log = table_stream(spark, landing, name, LOG_SCHEMA, files_per_batch)
+    entries = log.select("user_id", F.floor(F.unix_seconds("visit_time") / 86400).alias("day"), F.unix_micros("visit_time").alias("t"), "medium")
+    days = entries.groupBy("user_id", "day").applyInPandasWithState(update_day, DAY_SCHEMA, BURSTS, "update", GroupStateTimeout.NoTimeout)
     return (
-        log.writeStream.option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(lambda df, batch_id: _process(spark, out, df, batch_id))
+        days.writeStream.option("checkpointLocation", f"{out}/checkpoint")
+        .outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_attempt(df, f"{out}/days", batch_id))
         .trigger(availableNow=True)
         .start()
     )
 
 
 def current_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """Per user, the session rows of the latest batch that touched the user."""
-    rows = read_attempts(spark, f"{out}/sessions", SESSION_SCHEMA)
-    latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["user_id", "batch_id"], "left_semi").select(
-        "user_id", "session_no", "session_start", "session_end", "n_entries", "first_medium", "last_medium"
-    )
+    """All sessions by the entries read so far."""
+    written = read_attempts(spark, f"{out}/days", DAY_SCHEMA)
+    days = written.groupBy("user_id", "day").agg(F.max_by(F.struct("starts", "ends", "mediums"), "batch_id").alias("b"))
+    # A day's first burst may go on from the day before.
+    before = F.lag(F.array_max("b.ends")).over(Window.partitionBy("user_id").orderBy("day"))
+    bursts = days.withColumn("before", before).select("user_id", "before", F.inline(F.arrays_zip("b.starts", "b.mediums")))
+    kept = bursts.where(F.col("before").isNull() | (F.col("starts") - F.col("before") > TEN_SECONDS_US))
+    entries = kept.select("user_id", F.timestamp_micros("starts").alias("visit_time"), F.col("mediums").alias("medium"))
+    # Written first: the session steps read their input more than once.
+    return sessions_of(write_named(entries, "visit_bursts"))
 
 
 def visit_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +82,4 @@ def visit_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_sessions(spark, out)
 
 
-def _sessions_sql() -> str:
-    from quarry.plans.visits import VISIT_SESSIONS_SQL
-
-    return VISIT_SESSIONS_SQL
-
-
-VISIT_STREAM_SESSIONS_SQL = _sessions_sql()
+VISIT_STREAM_SESSIONS_SQL = VISIT_SESSIONS_SQL

@@ -1,3 +1,4 @@
+import random
 import tempfile
 
 import pytest
@@ -11,7 +12,6 @@ from quarry.streaming.common import run_to_end
 from tests.oracle import assert_same
 
 CASES = [
-    (sbars.bar_ingest_stream, sbars.BAR_INGEST_STREAM_SQL),
     (spackets.packet_stream_counts, spackets.PACKET_STREAM_COUNTS_SQL),
     (svisits.visit_stream_sessions, svisits.VISIT_STREAM_SESSIONS_SQL),
 ]
@@ -71,17 +71,39 @@ def test_packet_counts_survive_restart(spark, sf001):
     assert_same(got, sf001, spackets.PACKET_STREAM_COUNTS_SQL)
 
 
-def test_bar_stream_survives_restart(spark, sf001):
-    listing = spark.read.parquet(f"{sf001}/bar_files.parquet")
-    rows = spark.read.parquet(f"{sf001}/bar_rows.parquet")
-    landing = tempfile.mkdtemp(prefix="landing-")
-    base = tempfile.mkdtemp(prefix="bs-")
-    import glob
-    import shutil
-
-    for piece, path in _split_into(spark, listing, "bar_files", landing, 3, "arrived_at"):
-        piece.coalesce(1).write.parquet(path + ".dir")
-        shutil.copy(glob.glob(path + ".dir/*.parquet")[0], path)
-        run_to_end(sbars.start_bar_stream(spark, landing, "bar_files", rows, f"{base}/bars", f"{base}/ck"))
-    got = spark.read.parquet(f"{base}/bars")
-    assert_same(got, sf001, sbars.BAR_INGEST_STREAM_SQL)
+def test_bar_files_load_once_across_restarts(spark, tmp_path):
+    # Made-up bar files, dropped one by one; the last is for an earlier day, one is a partial upload, one has no lines.
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    header = "line_no,time_text,open,high,low,close,volume_btc,volume_currency,weighted_price\n"
+    load = lambda: run_to_end(sbars.start_bar_stream(spark, str(landing), f"{out}/bars", f"{out}/checkpoint", files_per_batch=1))
+    line = "{},{},1.5,NaN,,2,3,4,5\n"
+    (landing / "kraken-2024-03-02.csv").write_text(header + line.format(1, "00:00:00") + line.format(2, "00:01:00"))
+    load()
+    (landing / "kraken-2024-03-03.csv.part").write_text("1,00:0")
+    (landing / "kraken-2024-03-04.csv").write_text(header)
+    (landing / "kraken-2024-03-01.csv").write_text(header + line.format(1, "24:00:00"))
+    load()
+    load()
+    rows = sorted((r.source, r.line_no, str(r.date_time), r.market, r.open, r.high != r.high, r.low) for r in spark.read.parquet(f"{out}/bars").collect())
+    assert rows == [
+        ("kraken-2024-03-01.csv", 1, "None", "kraken", 1.5, True, None),
+        ("kraken-2024-03-02.csv", 1, "2024-03-02 00:00:00", "kraken", 1.5, True, None),
+        ("kraken-2024-03-02.csv", 2, "2024-03-02 00:01:00", "kraken", 1.5, True, None),
+    ]
+    (landing / "kraken-2024-03-05.csv").write_text(header + "1,00:00:00,x,1,1,1,1,1,1\n")
+    with pytest.raises(Exception):
+        load()
+    assert spark.read.parquet(f"{out}/bars").count() == 3
+
+
+def test_bursts_do_not_depend_on_the_order_of_arrival():
+    dice = random.Random(2)
+    for _ in range(200):
+        entries = [(dice.randint(0, 60) * 5_000_000, dice.choice([None, "a", "b"])) for _ in range(dice.randint(1, 12))]
+        whole = svisits.join_bursts(*map(list, zip(*[(t, t, m) for t, m in entries])))
+        dice.shuffle(entries)
+        bursts = ([], [], [])
+        for t, m in entries:
+            bursts = svisits.join_bursts(bursts[0] + [t], bursts[1] + [t], bursts[2] + [m])
+        assert bursts == whole
