@@ -573,6 +573,63 @@ SELECT srcstr, CAST(n AS BIGINT) AS max_ports, t AS window_start FROM r WHERE r
 """
 
 
+def packet_scan_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each country's sources scan for open ports, and how much of its traffic is theirs.
+
+    Packets are counted per country and source before scanners are looked up.
+    """
+    scanners = packet_port_scan_sources(spark, data_dir).select("srcstr", F.lit(True).alias("scans"))
+    per_source = packets(spark, data_dir).where("country IS NOT NULL").groupBy("country", "srcstr").agg(F.count("*").alias("n"))
+    found = per_source.join(scanners, "srcstr", "left").groupBy("country").agg(
+        F.count("srcstr").alias("n_sources"),
+        F.count_if("scans").alias("n_scanners"),
+        F.sum("n").alias("n_packets"),
+        F.coalesce(F.sum(F.when(F.col("scans"), F.col("n"))), F.lit(0)).cast("bigint").alias("scanner_packets"),
+    )
+    share = F.try_divide("n_scanners", "n_sources").alias("scanner_share")
+    return found.select("country", "n_sources", "n_scanners", share, "n_packets", "scanner_packets")
+
+
+PACKET_SCAN_COUNTRIES_SQL = f"""WITH scanners AS ({PACKET_PORT_SCAN_SOURCES_SQL}), {PACKETS_CTE}
+SELECT country, count(DISTINCT p.srcstr) AS n_sources, count(DISTINCT s.srcstr) AS n_scanners,
+       count(DISTINCT s.srcstr) / nullif(count(DISTINCT p.srcstr), 0) AS scanner_share,
+       count(*) AS n_packets, count(s.srcstr) AS scanner_packets
+FROM packets p LEFT JOIN scanners s ON p.srcstr = s.srcstr WHERE country IS NOT NULL GROUP BY country
+"""
+
+
+def packet_spike_alerts(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
+    """Days on which a honeypot gets more than ``factor`` times its normal traffic, and the busiest source of each.
+
+    Normal is the median day of the honeypot and protocol; days without packets count.
+    """
+    series, cell = ["host", "proto"], ["host", "proto", "day"]
+    p = packets(spark, data_dir).where("host IS NOT NULL AND proto IS NOT NULL").withColumn("day", F.to_date("datetime"))
+    # A source's packets of a day are one row from here on, however many they are.
+    sources = write_named(p.groupBy(*cell, "srcstr").agg(F.count("*").alias("n")), "packet_source_days")
+    daily = zero_fill_days(sources.groupBy(*cell).agg(F.sum("n").alias("n")), series)
+    normal = daily.groupBy(*series).agg(F.median("n").alias("normal"))
+    spikes = daily.join(normal, series).where(F.col("n") > factor * F.col("normal"))
+    busiest = F.min(F.struct((-F.col("n")).alias("less"), "srcstr")).alias("top")
+    top = sources.where("srcstr IS NOT NULL").join(spikes.select(*cell), cell, "left_semi").groupBy(*cell).agg(busiest)
+    return spikes.join(top, cell, "left").select(
+        *cell, F.col("n").alias("n_packets"), "normal", F.col("top.srcstr").alias("top_source"), (-F.col("top.less")).alias("top_packets")
+    )
+
+
+PACKET_SPIKE_ALERTS_SQL = f"""WITH {PACKETS_CTE},
+p AS (SELECT host, proto, CAST(datetime AS DATE) AS day, srcstr FROM packets WHERE host IS NOT NULL AND proto IS NOT NULL),
+c AS (SELECT host, proto, day, count(*) AS n FROM p GROUP BY ALL),
+g AS (SELECT host, proto, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM c GROUP BY host, proto),
+d AS (SELECT host, proto, day, coalesce(n, 0) AS n FROM g LEFT JOIN c USING (host, proto, day)),
+m AS (SELECT host, proto, CAST(median(n) AS DOUBLE) AS normal FROM d GROUP BY ALL),
+s AS (SELECT host, proto, day, srcstr, count(*) AS k FROM p WHERE srcstr IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, row_number() OVER (PARTITION BY host, proto, day ORDER BY k DESC, srcstr) AS r FROM s)
+SELECT d.host, d.proto, d.day, n AS n_packets, normal, srcstr AS top_source, k AS top_packets
+FROM d JOIN m USING (host, proto) LEFT JOIN (SELECT * FROM t WHERE r = 1) t USING (host, proto, day) WHERE n > 2 * normal
+"""
+
+
 def packet_host_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a source goes from one honeypot straight to another, for every pair of honeypots.
 
