@@ -17,6 +17,7 @@ from quarry.operators.calendar import zero_fill_days, zero_fill_minutes
 from quarry.operators.keyed_store import KeyedStore
 from quarry.operators.ranking import top_k, top_k_frequent, top_k_per_group
 from quarry.operators.sequence import previous_row, running_sum
+from quarry.operators.similar_sets import closest_sets
 from quarry.session import fresh_dir, write_named, write_table
 from quarry.sources.packets import parse_capture_lines, split_tagged, tag_capture_lines
 from quarry.sources.tables import read_table
@@ -651,3 +652,27 @@ m AS (SELECT srcstr, host, lag(host) OVER (PARTITION BY srcstr ORDER BY datetime
 SELECT before AS from_host, host AS to_host, CAST(count(*) AS BIGINT) AS n_moves, CAST(count(DISTINCT srcstr) AS BIGINT) AS n_sources
 FROM m WHERE before <> host GROUP BY before, host
 """
+
+
+def packet_source_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, the other one that most often probes the same honeypot in the same minute.
+
+    Machines that one program steers move in lockstep.  A source's probes are
+    its distinct honeypots and minutes, and two sources are as similar as the
+    share of their probes that both have.
+    """
+    probes = packets(spark, data_dir).select("srcstr", "host", F.date_trunc("minute", "datetime").alias("minute"))
+    return closest_sets(probes, "srcstr", ["host", "minute"]).select(
+        F.col("owner").alias("srcstr"), F.col("other").alias("companion"), F.col("n_items").alias("n_probes"), "n_shared", "similarity"
+    )
+
+
+PACKET_SOURCE_COMPANIONS_SQL = f"""WITH {PACKETS_CTE},
+p AS (SELECT DISTINCT srcstr, host, date_trunc('minute', datetime) AS minute FROM packets WHERE srcstr IS NOT NULL AND host IS NOT NULL),
+n AS (SELECT srcstr, count(*) AS n FROM p GROUP BY srcstr),
+s AS (SELECT a.srcstr, b.srcstr AS companion, count(*) AS n_shared
+      FROM p a JOIN p b ON a.host = b.host AND a.minute = b.minute AND a.srcstr <> b.srcstr GROUP BY a.srcstr, b.srcstr),
+j AS (SELECT s.srcstr, companion, a.n AS n_probes, n_shared, n_shared / (a.n + b.n - n_shared) AS similarity
+      FROM s JOIN n a ON a.srcstr = s.srcstr JOIN n b ON b.srcstr = companion)
+SELECT * FROM j QUALIFY row_number() OVER (PARTITION BY srcstr ORDER BY similarity DESC, companion) = 1
+"""

@@ -21,6 +21,7 @@ CASES = [
     (packets.packet_spike_ports, packets.PACKET_SPIKE_PORTS_SQL),
     (packets.packet_port_scan_sources, packets.PACKET_PORT_SCAN_SOURCES_SQL),
     (packets.packet_scan_countries, packets.PACKET_SCAN_COUNTRIES_SQL),
+    (packets.packet_source_companions, packets.PACKET_SOURCE_COMPANIONS_SQL),
     (packets.packet_spike_alerts, packets.PACKET_SPIKE_ALERTS_SQL),
     (packets.packet_host_moves, packets.PACKET_HOST_MOVES_SQL),
 ]
