@@ -3,14 +3,15 @@
 Vectors are dealt to shards of bounded size.  A shard's graph has layers: every
 vector is in the lowest one, and each layer above holds a random share of the
 layer below.  A vector is linked to near but differing neighbours among those
-that came before it, and they are linked back.  Layers are flat arrays of
-neighbour numbers, and a search walks down them for many queries at once.
-The nearest of every shard are merged.
+that came before it, which the graph so far finds, and they are linked back.
+Graphs are built once and stored as a table with flat arrays of neighbour
+numbers.  A search reads each graph once, walks down its layers for many
+queries at once, and merges the nearest of every shard.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,15 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from quarry.session import write_named
 from quarry.sources.tables import read_table
 
-# Vectors of a shard, and queries searched in it by one task.
-SHARD, QUERIES = 8192, 2048
+# Numbers in the vectors of a shard, and vectors that a shard of long ones may hold anyway.
+SHARD_NUMBERS, SHARD_ROWS = 1 << 21, 8192
+# Vectors that are compared with all others before a graph is good enough to search, and queries that walk together.
+FIRST, TOGETHER = 16384, 1024
 # Links of a vector: made when it is added, and kept in all.
 LINKS, MOST_LINKS = 16, 32
 # Nearest earlier vectors that links are chosen from, and vectors that a search keeps in view.
 CANDIDATES, BREADTH = 48, 96
+STRIDE = 4
 SHARE_ABOVE = 16
 SEED = 20
 
+INDEX_SCHEMA = "shard int, place int, embedding array<double>, ids array<bigint>, links array<int>"
+
 
 def choose_links(vectors: np.ndarray, near: np.ndarray, similarity: np.ndarray, most: int) -> np.ndarray:
     """Of each row's candidates, nearest first, those nearer to it than to any chosen before; -1 fills up.
@@ -38,7 +44,7 @@ def choose_links(vectors: np.ndarray, near: np.ndarray, similarity: np.ndarray,
     chosen = np.zeros((n, width), dtype=bool)
     valid = near >= 0
     at = np.where(valid, near, 0)
-    between = np.einsum("nid,njd->nij", vectors[at], vectors[at])
+    between = vectors[at] @ vectors[at].transpose(0, 2, 1)
     for i in range(width):
         rival = np.where(chosen, between[:, i], -2).max(axis=1)
         chosen[:, i] = valid[:, i] & (similarity[:, i] > rival) & (chosen.sum(axis=1) < most)
@@ -46,93 +52,120 @@ def choose_links(vectors: np.ndarray, near: np.ndarray, similarity: np.ndarray,
     return np.take_along_axis(near, order, axis=1)
 
 
-def build_layer(vectors: np.ndarray) -> np.ndarray:
-    """The links (rows, ``MOST_LINKS``) of unit vectors added one after the other; -1 fills up."""
-    n = len(vectors)
-    links = np.full((n, MOST_LINKS), -1, dtype=np.int32)
-    if n < 2:
-        return links
-    made, block = [], 512
-    for start in range(1, n, block):
-        rows = np.arange(start, min(n, start + block))
-        similarity = vectors[rows] @ vectors[: rows[-1] + 1].T
-        similarity[np.arange(similarity.shape[1]) >= rows[:, None]] = -3
-        width = min(CANDIDATES, similarity.shape[1])
-        near = np.argpartition(-similarity, width - 1, axis=1)[:, :width]
-        values = np.take_along_axis(similarity, near, axis=1)
-        order = np.argsort(-values, axis=1, kind="stable")
-        near, values = np.take_along_axis(near, order, axis=1), np.take_along_axis(values, order, axis=1)
-        near = np.where(values > -3, near, -1)
-        chosen = choose_links(vectors, near, values, LINKS)
-        links[rows, : chosen.shape[1]] = chosen
-        made += [np.stack([np.repeat(rows, chosen.shape[1]), chosen.ravel()], axis=1)]
-    pairs = np.concatenate(made)
-    later, earlier = pairs[pairs[:, 1] >= 0].T
-    # Links back take the free places, those from the nearest vectors first.
-    order = np.lexsort((-np.einsum("nd,nd->n", vectors[later], vectors[earlier]), earlier))
-    later, earlier = later[order], earlier[order]
-    place = np.arange(len(earlier)) - np.searchsorted(earlier, earlier) + (links[earlier] >= 0).sum(axis=1)
-    fits = place < MOST_LINKS
-    links[earlier[fits], place[fits]] = later[fits]
-    return links
+def nearest_earlier(vectors: np.ndarray, rows: np.ndarray, since: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the consecutive ``rows`` the nearest of those from ``since`` up to itself, and their similarity."""
+    similarity = vectors[rows] @ vectors[since : rows[-1] + 1].T
+    similarity[np.arange(since, rows[-1] + 1) >= rows[:, None]] = -3
+    width = min(CANDIDATES, similarity.shape[1])
+    near = np.argpartition(-similarity, width - 1, axis=1)[:, :width]
+    values = np.take_along_axis(similarity, near, axis=1)
+    return np.where(values > -3, near + since, -1), values
 
 
 class Graph:
-    """The layers of one shard, from the top: rows of the shard, and links between places in them."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        order = np.random.default_rng(SEED).permutation(len(vectors))
-        self.layers = []
-        size = len(vectors)
-        while True:
-            rows = order[:size]
-            self.layers.insert(0, (rows, build_layer(vectors[rows])))
-            if size <= MOST_LINKS:
-                break
-            size = -(-size // SHARE_ABOVE)
-
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and similarities of about the ``k`` nearest vectors of each query; -1 fills up."""
-        # Layers share one order, so a place in a layer is the same place in the layer below.
+    """Unit vectors in random order, and the links of each layer from the top.
+
+    A layer holds the first vectors of the order, so a vector has the same
+    place in all its layers.
+    """
+
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
+        self.vectors, self.layers = vectors, layers
+
+    @classmethod
+    def build(cls, vectors: np.ndarray, first: int = FIRST) -> Graph:
+        sizes = [len(vectors)]
+        while sizes[-1] > MOST_LINKS:
+            sizes.append(-(-sizes[-1] // SHARE_ABOVE))
+        graph = cls(vectors, [])
+        for size in reversed(sizes):
+            graph.add_layer(size, first)
+        return graph
+
+    def add_layer(self, size: int, first: int) -> None:
+        """Link the first ``size`` vectors one block after the other; -1 fills up their links."""
+        links = np.full((size, MOST_LINKS), -1, dtype=np.int32)
+        value = np.full((size, MOST_LINKS), -3, dtype=np.float32)
+        # Entries for a search come from the layer above, so its vectors must be in this one already.
+        first = max(first, len(self.layers[-1]) if self.layers else 0)
+        vectors, block = self.vectors[:size], 512
+        for start in range(0, size, block):
+            rows = np.arange(start, min(size, start + block))
+            near, near_value = nearest_earlier(vectors, rows, 0 if start < first else start)
+            if start >= first:
+                found, found_value = walk(vectors, links, vectors[rows], self.enter(vectors[rows]), CANDIDATES)
+                near, near_value = np.concatenate([near, found], axis=1), np.concatenate([near_value, found_value], axis=1)
+            order = np.argsort(-near_value, axis=1, kind="stable")[:, :CANDIDATES]
+            near, near_value = np.take_along_axis(near, order, axis=1), np.take_along_axis(near_value, order, axis=1)
+            chosen = choose_links(vectors, near, near_value, LINKS)
+            links[rows, : chosen.shape[1]] = chosen
+            later, earlier = np.repeat(rows, chosen.shape[1]), chosen.ravel()
+            self.link_back(links, value, later[earlier >= 0], earlier[earlier >= 0])
+        self.layers.append(links)
+
+    def link_back(self, links: np.ndarray, value: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> None:
+        """Give the places after a vector's own links to the nearest of those that chose it."""
+        similarity = np.einsum("nd,nd->n", self.vectors[later], self.vectors[earlier])
+        touched = np.unique(earlier)
+        at, place = np.nonzero(value[touched] > -3)
+        before = touched[at]
+        target = np.concatenate([before, earlier])
+        source = np.concatenate([links[before, place], later])
+        worth = np.concatenate([value[before, place], similarity])
+        links[before, place], value[before, place] = -1, -3
+        order = np.lexsort((-worth, target))
+        target, source, worth = target[order], source[order], worth[order]
+        place = np.arange(len(target)) - np.searchsorted(target, target) + (links[target] >= 0).sum(axis=1)
+        fits = place < MOST_LINKS
+        links[target[fits], place[fits]] = source[fits]
+        value[target[fits], place[fits]] = worth[fits]
+
+    def enter(self, queries: np.ndarray) -> np.ndarray:
+        """Places near the queries, from a short walk down the given layers."""
         places = np.zeros((len(queries), 1), dtype=np.int64)
-        for depth, (rows, links) in enumerate(self.layers):
-            last = depth == len(self.layers) - 1
-            places, similarity = walk(self.vectors[rows], links, queries, places, max(k, BREADTH) if last else 4)
-        rows = self.layers[-1][0]
-        return np.where(places >= 0, rows[places], -1)[:, :k], similarity[:, :k]
+        for links in self.layers:
+            places, _ = walk(self.vectors[: len(links)], links, queries, places, 4)
+        return places
+
+    def search(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """Places of about the ``k`` nearest vectors of each query; -1 fills up."""
+        above = Graph(self.vectors, self.layers[:-1])
+        return walk(self.vectors, self.layers[-1], queries, above.enter(queries), max(k, BREADTH))[0][:, :k]
 
 
 def walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, breadth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best-first search from ``entry`` for all queries together, keeping the ``breadth`` nearest in view."""
+    """Best-first search from ``entry`` for all queries together, keeping the ``breadth`` nearest in view, nearest first.
+
+    Every step follows the links of a query's ``STRIDE`` nearest vectors whose links it has not followed yet.
+    """
     n = len(queries)
-    view = np.full((n, breadth), -1, dtype=np.int64)
-    value = np.full((n, breadth), -3.0, dtype=np.float32)
-    done = np.zeros((n, breadth), dtype=bool)
+    view = np.full((n, breadth), -1, dtype=np.int32)
+    value = np.full((n, breadth), -3, dtype=np.float32)
+    done = np.ones((n, breadth), dtype=bool)
     seen = np.zeros((n, len(vectors)), dtype=bool)
-    fresh, active = entry, np.arange(n)
+    fresh, active = entry.astype(np.int32), np.arange(n)
     while len(active):
-        valid = fresh >= 0
-        at = np.where(valid, fresh, 0)
-        valid &= ~seen[active[:, None], at]
-        seen[np.repeat(active, valid.sum(axis=1)), at[valid]] = True
-        near = np.einsum("nkd,nd->nk", vectors[at], queries[active])
-        places = np.concatenate([view[active], np.where(valid, at, -1)], axis=1)
-        values = np.concatenate([value[active], np.where(valid, near, -3)], axis=1)
-        flags = np.concatenate([done[active], ~valid], axis=1)
-        order = np.argsort(-values, axis=1, kind="stable")[:, :breadth]
-        view[active], value[active] = np.take_along_axis(places, order, axis=1), np.take_along_axis(values, order, axis=1)
-        done[active] = np.take_along_axis(flags, order, axis=1) | (view[active] < 0)
-        active = active[~done[active].all(axis=1)]
-        following = done[active].argmin(axis=1)
-        done[active, following] = True
-        fresh = links[view[active, following]]
-    return view, value
-
-
-@lru_cache(maxsize=1)
-def _graph(data: bytes, dimension: int) -> Graph:
-    return Graph(np.frombuffer(data, dtype=np.float32).reshape(-1, dimension))
+        fresh.sort(axis=1)
+        new = (fresh >= 0) & ~seen[active[:, None], fresh]
+        new[:, 1:] &= fresh[:, 1:] != fresh[:, :-1]
+        row, place = np.nonzero(new)[0], fresh[new]
+        seen[active[row], place] = True
+        near = np.full(fresh.shape, -3, dtype=np.float32)
+        near[new] = np.einsum("nd,nd->n", vectors[place], queries[active[row]])
+        places, values = np.concatenate([view[active], fresh], axis=1), np.concatenate([value[active], near], axis=1)
+        flags = np.concatenate([done[active], ~new], axis=1)
+        best = np.argpartition(-values, breadth - 1, axis=1)[:, :breadth]
+        places, values, flags = (np.take_along_axis(x, best, axis=1) for x in (places, values, flags))
+        left = ~flags.all(axis=1)
+        following = np.argpartition(np.where(flags, 4, -values), min(STRIDE, breadth) - 1, axis=1)[:, :STRIDE]
+        fresh = np.where(np.take_along_axis(flags, following, axis=1)[:, :, None], -1, links[np.take_along_axis(places, following, axis=1)])
+        np.put_along_axis(flags, following, True, axis=1)
+        view[active], value[active], done[active] = places, values, flags
+        active = active[left]
+        fresh = fresh[left].reshape(len(active), fresh.shape[1] * fresh.shape[2])
+    order = np.argsort(-value, axis=1, kind="stable")
+    value = np.take_along_axis(value, order, axis=1)
+    return np.where(value > -3, np.take_along_axis(view, order, axis=1), -1), value
 
 
 def usable(vector: Column) -> Column:
@@ -141,70 +174,113 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
-    """The ``k`` nearest of all ``vectors`` (vec_id, embedding) for those where ``queries`` holds.
-
-    Returns query_id, rank from 1, vec_id and score, the cosine in double
-    precision; ties go to the smaller vec_id.  A vector is no neighbour of its
-    own.  Vectors that are not :func:`usable` take no part, nor do rows without
-    an id.  All vectors must have the same length.
+def build_index(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """Store the graphs of all ``vectors`` (vec_id, embedding) as a table for :func:`search_index`.
 
-    Equal vectors share one place in the graphs and their k + 1 smallest ids:
-    no other of them can be among a query's nearest.
+    Its rows are distinct vectors with their place in the graph of their shard,
+    links in each layer from the lowest, and their ``k`` + 1 smallest ids: no
+    other of them can be among the ``k`` nearest of a query.  Vectors must be
+    :func:`usable`, have an id, and all have the same length.
     """
-    parts = F.transform("embedding", lambda x: x.cast("double")).alias("embedding")
-    rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("vec_id", parts)
-    rows = write_named(rows.withColumn("is_query", F.coalesce(queries, F.lit(False))), "usable-vectors")
-    spread = rows.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("salt"))
+    first = vectors.select(F.size("embedding").alias("d")).first()
+    if first is None:
+        return vectors.sparkSession.createDataFrame([], INDEX_SCHEMA)
+    shards = -(-vectors.count() // max(SHARD_ROWS, SHARD_NUMBERS // first.d))
     smallest = lambda ids: F.slice(F.array_sort(F.array_distinct(ids)), 1, k + 1)
+    spread = vectors.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("salt"))
     partial = spread.groupBy("embedding", "salt").agg(smallest(F.collect_set("vec_id")).alias("ids"))
     distinct = partial.groupBy("embedding").agg(smallest(F.flatten(F.collect_list("ids"))).alias("ids"))
-    distinct = write_named(distinct, "distinct-vectors")
-    first = rows.select(F.size("embedding").alias("d")).first()
-    if first is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dimension, shards = first.d, -(-distinct.count() // SHARD)
-    asked = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding")
-    groups = max(1, -(-asked.count() // QUERIES))
     shard_of = F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")
-    stored = distinct.select(shard_of.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"), "embedding", "ids")
-    group_of = F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")
-    asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), group_of.alias("grp"), "query_id", "embedding")
-
-    def search(index: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        if not len(index) or not len(wanted):
-            return empty
-        exact = np.array(index["embedding"].tolist(), dtype=np.float64)
-        asked = np.array(wanted["embedding"].tolist(), dtype=np.float64)
-        size, asked_size = scaled_norm(exact), scaled_norm(asked)
-        unit = np.ascontiguousarray(exact / size[:, None], dtype=np.float32)
-        found, _ = _graph(unit.tobytes(), dimension).search((asked / asked_size[:, None]).astype(np.float32), 4 * k)
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sample(frac=1, random_state=SEED)
+        graph = Graph.build(unit(np.array(rows["embedding"].tolist(), dtype=np.float64)).astype(np.float32))
+        links = [np.concatenate([layer[i] for layer in reversed(graph.layers) if i < len(layer)]) for i in range(len(rows))]
+        return rows.assign(place=np.arange(len(rows)), links=links)[["shard", "place", "embedding", "ids", "links"]]
+
+    return write_named(distinct.withColumn("shard", shard_of).groupBy("shard").applyInPandas(build, INDEX_SCHEMA), "vector-index")
+
+
+def stored_graph(rows: pd.DataFrame) -> Graph:
+    """The graph of one shard's rows, which are in the order of their places."""
+    vectors = unit(np.array(rows["embedding"].tolist(), dtype=np.float64)).astype(np.float32)
+    links = rows["links"].to_numpy()
+    layers = []
+    while len(links) and len(links[0]) > len(layers) * MOST_LINKS:
+        at = len(layers) * MOST_LINKS
+        layers.append(np.array([flat[at : at + MOST_LINKS] for flat in links if len(flat) > at]))
+    return Graph(vectors, layers[::-1])
+
+
+def search_index(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` nearest vectors in ``index`` for each of ``queries`` (query_id, embedding).
+
+    Returns query_id, rank from 1, vec_id and score, the cosine in double
+    precision; ties go to the smaller vec_id.  A vector is no neighbour of its
+    own.  One task loads a shard's graph, then queries pass through it in
+    batches, so neither graphs nor queries are ever gathered as a whole.
+    """
+    shards = index.agg(F.max("shard")).first()[0]
+    shards = 0 if shards is None else shards + 1
+    # Queries come after all places of a graph.
+    asked = queries.select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1)) if shards else F.array().cast("array<int>")).alias("shard"),
+        F.lit(2**31 - 1).alias("place"), F.col("embedding").cast("array<double>").alias("embedding"),
+        F.array(F.col("query_id").cast("bigint")).alias("ids"), F.lit(None).cast("array<int>").alias("links"),
+    )
+
+    def answers(graph: Graph, stored: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        exact = unit(np.array(wanted["embedding"].tolist(), dtype=np.float64))
+        found = graph.search(exact.astype(np.float32), 4 * k)
         at, place = np.nonzero(found >= 0)
         rows = found[at, place]
-        score = np.einsum("nd,nd->n", asked[at] / asked_size[at][:, None], exact[rows] / size[rows][:, None])
-        ids = index["ids"].to_numpy()[rows]
+        score = np.einsum("nd,nd->n", exact[at], unit(np.array(stored["embedding"].to_numpy()[rows].tolist())))
+        ids = stored["ids"].to_numpy()[rows]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        out = pd.DataFrame({
-            "query_id": np.repeat(wanted["query_id"].to_numpy()[at], counts),
-            "vec_id": np.concatenate(ids) if len(ids) else np.zeros(0, np.int64),
-            "score": np.repeat(score, counts),
-        })
+        query_ids = np.concatenate(wanted["ids"].to_numpy())
+        out = pd.DataFrame({"query_id": np.repeat(query_ids[at], counts), "vec_id": np.concatenate(ids), "score": np.repeat(score, counts)})
         out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return out.groupby("query_id").head(k)
 
-    found = asked.groupBy("shard", "grp").cogroup(stored.groupBy("shard", "grp")).applyInPandas(
-        lambda wanted, index: search(index, wanted), "query_id long, vec_id long, score double"
-    )
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, parts, graph, stored = None, [], None, None
+        for batch in batches:
+            for (number, asks), rows in batch.groupby(["shard", batch["links"].isna()]):
+                if number != shard:
+                    shard, parts, graph = number, [], None
+                if not asks:
+                    parts.append(rows)
+                    continue
+                if graph is None and parts:
+                    stored = pd.concat(parts)
+                    graph, parts = stored_graph(stored), []
+                for start in range(0, len(rows) if graph else 0, TOGETHER):
+                    yield answers(graph, stored, rows.iloc[start : start + TOGETHER])
+
+    ordered = index.union(asked).repartition(max(1, min(shards, 1 << 14)), "shard").sortWithinPartitions("shard", "place")
+    found = ordered.mapInPandas(search, "query_id long, vec_id long, score double")
     best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("away"), "vec_id"))), 1, k)
     merged = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("place", "near"))
     return merged.select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.away")).alias("score"))
 
 
-def scaled_norm(vectors: np.ndarray) -> np.ndarray:
-    """Lengths of the rows, without overflow for very large or small parts."""
-    most = np.abs(vectors).max(axis=1)
-    return most * np.sqrt(((vectors / most[:, None]) ** 2).sum(axis=1))
+def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
+    """The ``k`` nearest of all ``vectors`` (vec_id, embedding) for those where ``queries`` holds.
+
+    Returns the columns of :func:`search_index`.  Vectors that are not
+    :func:`usable` take no part, nor do rows without an id.
+    """
+    parts = F.transform("embedding", lambda x: x.cast("double")).alias("embedding")
+    rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("vec_id", parts, F.coalesce(queries, F.lit(False)).alias("is_query"))
+    rows = write_named(rows, "usable-vectors")
+    asked = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding")
+    return search_index(build_index(rows.select("vec_id", "embedding"), k), asked, k)
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The rows at length one, without overflow for very large or small parts."""
+    scaled = vectors / np.abs(vectors).max(axis=1)[:, None]
+    return scaled / np.sqrt((scaled**2).sum(axis=1))[:, None]
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
