@@ -114,6 +114,36 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order_col: str, value: str,
     return d.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_bkt", "_in", "_carry")
 
 
+def fill_around(
+    df: DataFrame, keys: Sequence[str], order_col: str, so_far: Sequence[str], ahead: Sequence[str], width: int
+) -> DataFrame:
+    """Fill many columns in one pass over the rows.
+
+    Each column of ``so_far`` becomes its last non-NULL value up to and
+    including this row, each of ``ahead`` its first non-NULL value after this
+    row.  ``(keys, order_col)`` must be unique.
+    """
+    keys = list(keys)
+    d = _bucketed(df, order_col, width)
+    group = [*keys, "_bkt"]
+    upwards = Window.partitionBy(*group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # What lies ahead comes before in descending order, where a growing frame costs one step a row.
+    downwards = Window.partitionBy(*group).orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
+    placed = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.col(order_col).alias("o"), F.col(c).alias("v")))
+    summary = d.groupBy(*group).agg(
+        *[F.max(placed(c)).getField("v").alias(f"_to_{c}") for c in so_far],
+        *[F.min(placed(c)).getField("v").alias(f"_to_{c}") for c in ahead],
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_bkt")).rowsBetween(Window.unboundedPreceding, -1)
+    from_other = {c: earlier for c in so_far} | {c: later for c in ahead}
+    carried = summary.select(*group, *[F.last(f"_to_{c}", ignorenulls=True).over(w).alias(f"_from_{c}") for c, w in from_other.items()])
+    inside = {c: upwards for c in so_far} | {c: downwards for c in ahead}
+    d = d.select(*[c for c in d.columns if c not in inside], *[F.last(c, ignorenulls=True).over(w).alias(c) for c, w in inside.items()])
+    d = d.join(carried, group)
+    return d.withColumns({c: F.coalesce(c, f"_from_{c}") for c in inside}).drop("_bkt", *[f"_from_{c}" for c in inside])
+
+
 def nulls_first(c: str) -> list[Column]:
     """Sort key parts that order NULL before every value of ``c``."""
     return [F.col(c).isNotNull(), F.col(c)]

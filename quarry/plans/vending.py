@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.binning import equal_width_bin_sql
 from quarry.operators.histogram import histogram
-from quarry.operators.sequence import dense_index, fill_forward, previous_row, running_sum
+from quarry.operators.sequence import dense_index, fill_around, previous_row, running_sum
 from quarry.session import fresh_dir, write_named
 from quarry.sources.tables import read_table
 
@@ -117,47 +117,38 @@ events AS (
 VEND_SLOT_EVENTS_SQL = f"WITH {SLOT_EVENTS_CTE} SELECT station_id, line_no, used_slot, refill_slot FROM events"
 
 
-def slot_labels_long(events: DataFrame) -> DataFrame:
-    """Per dispense and slot, the inferred flavor label (long form).
+def slot_labels(events: DataFrame) -> DataFrame:
+    """Add ``slot1_label`` to ``slot3_label``, the inferred flavor in each slot, to every dispense.
 
     For slot s an epoch starts at a station's first line and at every line
     that refills s.  A line observes its flavor for s when s is the used slot
     and the flavor is not water.  The label is the last observation of the
     epoch so far, else the epoch's first observation, else NULL.
+
+    Refills without an observation are marked by an empty note, so the last
+    note so far and the next one ahead never reach into another epoch.
     """
-    long = events.select(
-        "station_id",
-        "line_no",
-        "flavor_name",
-        *[F.col(f"flav{i}_lvl_after") for i in SLOTS],
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("slot"),
-                        (F.col("refill_slot") == i).cast("int").alias("_refill"),
-                        F.when((F.col("used_slot") == i) & (F.col("flavor_name") != WATER), F.col("flavor_name")).alias("_obs"),
-                        F.col(f"flav{i}_lvl_after").alias("level"),
-                    )
-                    for i in SLOTS
-                ]
-            )
-        ),
-    ).drop(*[f"flav{i}_lvl_after" for i in SLOTS])
-    long = long.withColumn("_refill", F.coalesce(F.col("_refill"), F.lit(0)))
-    long = running_sum(long, ["station_id", "slot"], "line_no", "_refill", LINE_BUCKET, "_epoch")
-    long = fill_forward(long, ["station_id", "slot", "_epoch"], "line_no", "_obs", LINE_BUCKET, "_last_obs")
-    firsts = long.where(F.col("_obs").isNotNull()).groupBy("station_id", "slot", "_epoch").agg(
-        F.min_by("_obs", "line_no").alias("_first_obs")
-    )
-    long = long.join(firsts, ["station_id", "slot", "_epoch"], "left")
-    return long.withColumn("label", F.coalesce(F.col("_last_obs"), F.col("_first_obs"))).select(
-        "station_id", "line_no", "flavor_name", "slot", "level", "label"
-    )
+    notes = {}
+    for i in SLOTS:
+        refill = F.coalesce(F.col("refill_slot") == i, F.lit(False))
+        seen = F.when((F.col("used_slot") == i) & (F.col("flavor_name") != WATER), F.col("flavor_name"))
+        notes[f"_so_far{i}"] = F.when(refill | seen.isNotNull(), F.struct(seen.alias("flavor")))
+        # Seen from before it, a refill ends the epoch whatever it observes.
+        notes[f"_ahead{i}"] = F.when(refill | seen.isNotNull(), F.struct(F.when(~refill, seen).alias("flavor")))
+    so_far, ahead = [f"_so_far{i}" for i in SLOTS], [f"_ahead{i}" for i in SLOTS]
+    filled = fill_around(events.withColumns(notes), ["station_id"], "line_no", so_far, ahead, LINE_BUCKET)
+    labels = {f"slot{i}_label": F.coalesce(f"_so_far{i}.flavor", f"_ahead{i}.flavor") for i in SLOTS}
+    return filled.withColumns(labels).drop(*so_far, *ahead)
 
 
-def labelled_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long-form slot labels, written: the input of every scoring job.
+def by_slot(labelled: DataFrame) -> DataFrame:
+    """One row per dispense and slot, with the slot's level and label."""
+    slots = [F.struct(F.lit(i).alias("slot"), F.col(f"flav{i}_lvl_after").alias("level"), F.col(f"slot{i}_label").alias("label")) for i in SLOTS]
+    return labelled.select("station_id", "line_no", "flavor_name", F.inline(F.array(*slots)))
+
+
+def labelled_dispenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispenses with their slot labels, written: the input of every scoring job.
 
     The slot events are written first as well.  Each sequence step reads its
     input twice (rows and per-bucket summaries); starting the chain from
@@ -165,15 +156,17 @@ def labelled_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     lets a lost executor resume from the last written step.
     """
     events = write_named(slot_events(typed_dispenses(spark, data_dir)), "vend_slot_events")
-    return write_named(slot_labels_long(events), "vend_slot_labels")
+    return write_named(slot_labels(events), "vend_slot_labels")
+
+
+def labelled_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled dispenses with one row per slot."""
+    return by_slot(labelled_dispenses(spark, data_dir))
 
 
 def vend_slot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flavor sits in each of a station's three slots, at every dispense."""
-    long = labelled_slots(spark, data_dir)
-    return long.groupBy("station_id", "line_no").agg(
-        *[F.max(F.when(F.col("slot") == i, F.col("label"))).alias(f"slot{i}_label") for i in SLOTS]
-    )
+    return labelled_dispenses(spark, data_dir).select("station_id", "line_no", *[f"slot{i}_label" for i in SLOTS])
 
 
 SLOT_LABELS_CTE = SLOT_EVENTS_CTE + """,

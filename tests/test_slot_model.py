@@ -89,7 +89,7 @@ def test_slots_match_sequential_model(spark, monkeypatch, seed):
         *[vending.F.split("flavor_levels_after", ",").getItem(i - 1).cast("int").alias(f"flav{i}_lvl_after") for i in (1, 2, 3)],
     )
     events = vending.slot_events(typed)
-    long = vending.slot_labels_long(events).collect()
+    long = vending.by_slot(vending.slot_labels(events)).collect()
     ev = {(r["station_id"], r["line_no"]): (r["used_slot"], r["refill_slot"]) for r in events.collect()}
     want = _model(rows)
     assert len(long) == len(want)
