@@ -59,6 +59,38 @@ def test_neighbours_against_brute_force(spark):
     assert vector_search.nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_graph_grown_by_search_finds_the_nearest():
+    # Clustered vectors, most of them added by searching the graph so far.
+    dice = np.random.default_rng(4)
+    vectors = vector_search.unit(dice.normal(size=(40, 24))[dice.integers(0, 40, 6000)] + 0.5 * dice.normal(size=(6000, 24))).astype(np.float32)
+    graph = vector_search.Graph.build(vectors, first=600)
+    assert [len(layer) for layer in graph.layers] == [24, 375, 6000]
+    found = graph.search(vectors[:300], 10)
+    best = np.argsort(-(vectors[:300] @ vectors.T), axis=1)[:, :10]
+    assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(found, best)]) > 0.95
+
+
+def test_graph_finds_the_nearest_without_clusters():
+    # Directions drawn at random: the nearest is hardly nearer than many others.
+    dice = np.random.default_rng(6)
+    vectors = vector_search.unit(dice.normal(size=(8000, 64))).astype(np.float32)
+    graph = vector_search.Graph.build(vectors, first=600)
+    asked = vector_search.unit(dice.normal(size=(200, 64))).astype(np.float32)
+    best = np.argsort(-(asked @ vectors.T), axis=1)[:, :5]
+    assert np.mean([np.isin(a, b).mean() for a, b in zip(best, graph.search(asked, 20))]) > 0.95
+
+
+def test_stored_graphs_serve_later_queries(spark):
+    dice = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(dice.normal(size=(900, 8)))]
+    index = vector_search.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert index.count() == 900
+    asked = spark.createDataFrame([(-1, rows[7][1]), (-2, [-x for x in rows[9][1]])], "query_id long, embedding array<double>")
+    got = vector_search.search_index(index, asked, 3).collect()
+    assert sorted((r.query_id, r["rank"]) for r in got) == [(q, i) for q in (-2, -1) for i in (1, 2, 3)]
+    assert [(r.vec_id, round(r.score, 12)) for r in got if r.query_id == -1 and r["rank"] == 1] == [(7, 1.0)]
+
+
 def test_pipeline_keeps_clean_documents_and_masks_the_rest(spark):
     # Invented prose, one exact copy, one near copy, shouted junk and a made-up address.
     dice = random.Random(9)
