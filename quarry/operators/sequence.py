@@ -32,8 +32,9 @@ def _bucketed(df: DataFrame, order_col: str, width: int, keys: Sequence[str] = (
     Buckets are ``width`` wide.  With ``hot_rows``, a bucket holding more rows
     than that is cut into equal slices of its width, as many as its row count
     needs, so a burst inside one bucket is spread over several window
-    partitions.  The per-bucket counts come from one partial aggregation and
-    are joined back; use it where that count table is small (no keys, or few).
+    partitions.  The per-bucket counts come from one partial aggregation.  Only
+    buckets above the limit are sent to every task, at most one for each
+    ``hot_rows`` rows and normally none, so no row moves to learn its slice.
     The id is then a (bucket, slice) pair, exact for any long order value.
     """
     q = f"`{order_col}`"
@@ -44,8 +45,10 @@ def _bucketed(df: DataFrame, order_col: str, width: int, keys: Sequence[str] = (
     d = df.withColumn("_coarse", coarse).withColumn("_off", off)
     counts = d.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
     split = F.ceil(F.col("_n") / F.lit(hot_rows)).cast("decimal(20,0)")
-    d = d.join(counts.select(*keys, "_coarse", split.alias("_split")), [*keys, "_coarse"])
-    part = F.floor(F.col("_off").cast("decimal(20,0)") * F.col("_split") / F.lit(int(width)))
+    hot = counts.where(F.col("_n") > hot_rows).select(*keys, "_coarse", split.alias("_split"))
+    d = d.join(F.broadcast(hot), [*keys, "_coarse"], "left")
+    slices = F.coalesce("_split", F.lit(1).cast("decimal(20,0)"))
+    part = F.floor(F.col("_off").cast("decimal(20,0)") * slices / F.lit(int(width)))
     return d.withColumn("_bkt", F.struct("_coarse", part.alias("part"))).drop("_coarse", "_off", "_split")
 
 
