@@ -107,3 +107,13 @@ def test_bursts_do_not_depend_on_the_order_of_arrival():
         for t, m in entries:
             bursts = svisits.join_bursts(bursts[0] + [t], bursts[1] + [t], bursts[2] + [m])
         assert bursts == whole
+
+
+def test_a_batch_stores_few_rows_for_a_busy_user(spark, tmp_path):
+    # Made-up log: one user with 500 entries in 25 seconds, and a last one after midnight.
+    rows = spark.range(501).selectExpr("7L user_id", "timestamp_micros(86390000000 + IF(id = 500, 32000000, id * 50000)) visit_time", "'m' medium")
+    svisits.write_days(rows, f"{tmp_path}/days", 0)
+    stored = spark.read.parquet(f"{tmp_path}/days/rows/*").collect()
+    assert sorted((r.day, len(r.starts)) for r in stored) == [(0, 1), (1, 3)]
+    (session,) = svisits.current_sessions(spark, str(tmp_path)).collect()
+    assert session.n_entries == 1
