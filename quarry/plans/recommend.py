@@ -4,17 +4,18 @@ The model predicts ``mean + station bias + flavor bias + p_station . q_flavor``
 and minimises the squared error plus, for every rating, ``REG`` times the
 squares of the biases and factors that it involves.  Mean and biases are
 averages that a few alternating aggregations refine over the ratings reduced to
-one row per pair; the factors are fitted by MLlib's ALS on what the biases
-leave unexplained.  The ratings never pass through the driver.
+one row per pair; the factors are fitted to what the biases leave unexplained,
+by alternating least squares over the same rows.  The ratings never pass through
+the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quarry.operators.factorization import pair_factors
 from quarry.operators.sequence import dense_index
 from quarry.plans.vending import choice_scores, flavor_scores
 from quarry.session import fresh_dir, write_named, write_table
@@ -31,12 +32,11 @@ BLOCK_RATINGS = 5_000_000
 
 @dataclass
 class FittedRecommender:
-    """A model as stored: its mean, and per station and flavor the bias (bs, bf) and index (sidx, fidx)."""
+    """A model as stored: its mean, and per station and flavor the bias (bs, bf), index (sidx, fidx) and factors (ps, qf)."""
 
     mean: float
     stations: DataFrame
     flavors: DataFrame
-    factors: ALSModel
 
 
 def load(spark: SparkSession, path: str) -> FittedRecommender:
@@ -45,7 +45,6 @@ def load(spark: SparkSession, path: str) -> FittedRecommender:
         spark.read.parquet(f"{path}/mean").first()["mean"],
         spark.read.parquet(f"{path}/stations"),
         spark.read.parquet(f"{path}/flavors"),
-        ALSModel.load(f"{path}/factors"),
     )
 
 
@@ -73,18 +72,16 @@ def fit(
         flavors = write_named(flavors, "flavor-biases")
         stations = write_named(bias(cells.join(flavors, "flavor"), "station_id", "bf", "bs"), "station-biases")
     # ALS needs 32-bit ids.
-    stations = write_table(dense_index(stations, ["station_id"], "sidx").withColumn("sidx", F.col("sidx").cast("int")), f"{path}/stations")
-    flavors = write_table(dense_index(flavors, ["flavor"], "fidx").withColumn("fidx", F.col("fidx").cast("int")), f"{path}/flavors")
-    expected = cells.join(stations, "station_id").join(flavors, "flavor").select(
-        "station_id", "flavor", "sidx", "fidx", (F.lit(mean) + F.col("bs") + F.col("bf")).alias("expected")
+    stations = write_named(dense_index(stations, ["station_id"], "sidx").withColumn("sidx", F.col("sidx").cast("int")), "station-ids")
+    flavors = write_named(dense_index(flavors, ["flavor"], "fidx").withColumn("fidx", F.col("fidx").cast("int")), "flavor-ids")
+    unexplained = F.col("total") - F.col("n") * (F.lit(mean) + F.col("bs") + F.col("bf"))
+    pairs = cells.join(stations, "station_id").join(flavors, "flavor").select(
+        F.col("sidx").alias("user"), F.col("fidx").alias("item"), "n", unexplained.alias("total")
     )
-    unexplained = ratings.join(expected, ["station_id", "flavor"]).select("sidx", "fidx", (score - F.col("expected")).alias("rest"))
     blocks = max(10, -(-n_ratings // BLOCK_RATINGS))
-    als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, userCol="sidx", itemCol="fidx", ratingCol="rest",
-        numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="nan", seed=seed,
-    )
-    als.fit(unexplained).write().save(f"{path}/factors")
+    ps, qf = pair_factors(write_named(pairs, "rating-pairs"), rank, reg, max_iter, blocks, seed)
+    write_table(stations.join(ps.toDF("sidx", "ps"), "sidx"), f"{path}/stations")
+    write_table(flavors.join(qf.toDF("fidx", "qf"), "fidx"), f"{path}/flavors")
     return load(spark, path)
 
 
@@ -94,13 +91,10 @@ def predict(model: FittedRecommender, pairs: DataFrame) -> DataFrame:
     Unknown stations or flavors fall back to the biases that exist, else the mean.
     """
     known = pairs.join(model.stations, "station_id", "left").join(model.flavors, "flavor", "left")
-    # ALS refuses NULL ids, and knows nothing of -1.
-    known = known.na.fill(-1, subset=["sidx", "fidx"])
-    scored = model.factors.setPredictionCol("_dot").transform(known)
-    or_zero = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
-    raw = F.lit(model.mean) + or_zero("bs") + or_zero("bf") + or_zero("_dot")
+    product = F.aggregate(F.zip_with("ps", "qf", lambda p, q: p.cast("double") * q), F.lit(0.0), lambda a, b: a + b)
+    raw = F.lit(model.mean) + sum(F.coalesce(part, F.lit(0.0)) for part in (F.col("bs"), F.col("bf"), product))
     clipped = F.least(F.greatest(raw, F.lit(SCALE[0])), F.lit(SCALE[1]))
-    return scored.withColumn("predicted", clipped).drop("bs", "bf", "sidx", "fidx", "_dot")
+    return known.withColumn("predicted", clipped).drop("bs", "bf", "sidx", "fidx", "ps", "qf")
 
 
 def flavor_recommender_fit(spark: SparkSession, data_dir: str) -> DataFrame:
