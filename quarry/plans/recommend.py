@@ -11,8 +11,11 @@ the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.factorization import pair_factors
@@ -133,32 +136,29 @@ def flavor_recommender_cv(spark: SparkSession, data_dir: str, folds: int = FOLDS
     """k-fold cross-validated RMSE and MAE of the recommender.
 
     A rating's fold is a hash of its identity (station_id, line_no, slot) and
-    the seed, so it is the same on every run and partitioning.  The loop runs
-    ``folds`` fits, each a distributed job.
+    the seed, so it is the same on every run and partitioning.  Each of the
+    ``folds`` fits is a distributed job.
     """
     ratings = choice_scores(spark, data_dir).withColumn(
         "fold", F.pmod(F.xxhash64("station_id", "line_no", "slot", F.lit(seed)), F.lit(folds)).cast("int")
     )
     ratings = write_table(ratings, fresh_dir(spark, "ratings_folds"))
-    results = []
-    for k in range(folds):
-        train = ratings.where(F.col("fold") != k)
-        test = ratings.where(F.col("fold") == k)
-        model = fit(train)
-        scored = predict(model, test)
-        err = F.col("predicted") - F.col("score")
-        results.append(
-            scored.agg(
-                F.lit(k).cast("int").alias("fold"),
-                F.count(F.lit(1)).cast("bigint").alias("n_test"),
-                F.sqrt(F.avg(err * err)).alias("rmse"),
-                F.avg(F.abs(err)).alias("mae"),
-            )
+
+    def errors(fold: int) -> DataFrame:
+        model = fit(ratings.where(F.col("fold") != fold))
+        # Equal ratings have equal errors.
+        test = ratings.where(F.col("fold") == fold).groupBy("station_id", "flavor", "score").agg(F.count("*").alias("n"))
+        off = F.abs(F.col("predicted") - F.col("score"))
+        return predict(model, test).agg(
+            F.lit(fold).cast("int").alias("fold"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_test"),
+            F.sqrt(F.sum(F.col("n") * off * off) / F.sum("n")).alias("rmse"),
+            (F.sum(F.col("n") * off) / F.sum("n")).alias("mae"),
         )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+
+    # A fit is many short jobs, so the folds share the cluster.
+    with ThreadPoolExecutor(folds) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(errors), range(folds)))
 
 
 def flavor_recommender_predict(spark: SparkSession, data_dir: str, draws: int = 10, seed: int = SEED) -> DataFrame:
